@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import percent_change, percent_change_defined, period_start_by
+from shelfwise.operators import distributions as dist
 from shelfwise.operators.aggregates import period_totals, running_total, stack_bands
 from shelfwise.operators.kpis import (
     baseline_stats,
@@ -269,6 +270,55 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- distributions, correlations and what-if ranges ----------------------------------------------
+
+# Numeric columns of the correlation heat map and the numeric what-if inputs.
+CORRELATION_COLUMNS = ("store", "amount", "temperature", "fuel_price", "cpi", "unemployment", "markdown")
+RANGE_FEATURES = ("store", "temperature", "fuel_price", "cpi", "unemployment", "markdown")
+
+
+def order_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each view's order values in round-numbered bins (about 30 bins, width 1, 2 or 5 times 10^k)."""
+    _, sel = selection(spark, folder, columns=("amount",))
+    return dist.round_histogram(sel, "amount", ["view_id"])
+
+
+def sales_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each view's box-plot figures of its order values: n, quartiles and whiskers."""
+    _, sel = selection(spark, folder, columns=("amount",))
+    return dist.box_summary(sel, "amount", ["view_id"]).select(
+        "view_id", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi"
+    )
+
+
+def sales_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each view's selected rows beyond its box-plot whiskers' fences."""
+    _, sel = selection(spark, folder, columns=("record_id", "amount"))
+    return dist.box_outliers(sel, "amount", ["view_id"], ["record_id", "amount"]).select("view_id", "record_id", "amount")
+
+
+def numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of every ordered pair of numeric columns per view (49 rows per view)."""
+    views, sel = selection(spark, folder, columns=CORRELATION_COLUMNS)
+    corr = dist.pairwise_correlations(sel, CORRELATION_COLUMNS, ["view_id"])
+    empty = views.select("view_id").join(sel.select("view_id").distinct(), "view_id", "left_anti")
+    pairs = [F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.lit(None).cast("double").alias("r"))
+             for x in CORRELATION_COLUMNS for y in CORRELATION_COLUMNS]
+    none = empty.select("view_id", F.inline(F.array(*pairs)))
+    return corr.unionByName(none)
+
+
+def feature_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Min, max and mean of each numeric what-if input over each view's selection."""
+    views, sel = selection(spark, folder, columns=RANGE_FEATURES)
+    ranges = dist.value_ranges(sel, RANGE_FEATURES, ["view_id"])
+    empty = views.select("view_id").join(sel.select("view_id").distinct(), "view_id", "left_anti")
+    rows = [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("min"),
+                     F.lit(None).cast("double").alias("max"), F.lit(None).cast("double").alias("mean"))
+            for c in RANGE_FEATURES]
+    return ranges.unionByName(empty.select("view_id", F.inline(F.array(*rows))))
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 DATE_RANGE_SELECTION_SQL = row_counts_sql(VIEW_DATES_SQL)
@@ -406,3 +456,58 @@ o AS (
 SELECT view_id, dimension, coalesce(CAST(num AS VARCHAR), text) AS value,
        CAST(row_number() OVER (PARTITION BY view_id, dimension ORDER BY num, text COLLATE "C") AS INTEGER) AS position
 FROM o"""
+
+ORDER_VALUE_DISTRIBUTION_SQL = f"""WITH {CLEAN_SALES_SQL}, {SELECTED_SQL},
+vals AS (SELECT view_id, amount AS x FROM sel WHERE amount IS NOT NULL),
+mm AS (SELECT view_id, min(x) AS vmin, max(x) AS vmax, (max(x) - min(x)) / 30 AS raw FROM vals GROUP BY view_id),
+c AS (SELECT view_id, vmin, vmax, raw, step * pow(10.0, floor(log10(raw)) + j) AS cand
+      FROM mm, (VALUES (1.0), (2.0), (5.0)) s(step), (VALUES (-1), (0), (1), (2)) e(j) WHERE vmax > vmin),
+w AS (SELECT view_id, min(cand) AS w FROM c WHERE cand >= raw GROUP BY view_id
+      UNION ALL SELECT view_id, 1.0 FROM mm WHERE vmax = vmin),
+b AS (SELECT vals.view_id, w.w * floor(x / w.w) AS lo, w.w AS w FROM vals JOIN w USING (view_id))
+SELECT view_id, lo, lo + any_value(w) AS hi, count(*) AS n FROM b GROUP BY view_id, lo"""
+
+
+def _box_sql(body: str) -> str:
+    return f"""WITH {CLEAN_SALES_SQL}, {SELECTED_SQL},
+vals AS (SELECT view_id, record_id, amount FROM sel WHERE amount IS NOT NULL),
+r AS (SELECT view_id, amount AS x, row_number() OVER (PARTITION BY view_id ORDER BY amount) AS rk,
+             count(*) OVER (PARTITION BY view_id) AS n FROM vals),
+h AS (SELECT DISTINCT view_id, n, p, least(greatest(p * n + 0.5, 1), n) AS h FROM r,
+      (VALUES (0.25), (0.5), (0.75)) t(p)),
+q AS (SELECT h.view_id, h.n, h.p, lo.x + (h.h - floor(h.h)) * (hi.x - lo.x) AS qv FROM h
+      JOIN r lo ON lo.view_id = h.view_id AND lo.rk = CAST(floor(h.h) AS BIGINT)
+      JOIN r hi ON hi.view_id = h.view_id AND hi.rk = CAST(ceil(h.h) AS BIGINT)),
+qq AS (SELECT view_id, max(n) AS n, max(qv) FILTER (WHERE p = 0.25) AS q1, max(qv) FILTER (WHERE p = 0.5) AS median,
+              max(qv) FILTER (WHERE p = 0.75) AS q3 FROM q GROUP BY view_id)
+{body}"""
+
+
+SALES_BOX_SUMMARY_SQL = _box_sql("""SELECT qq.view_id, qq.n, q1, median, q3,
+  min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_lo, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+FROM qq JOIN r USING (view_id) GROUP BY qq.view_id, qq.n, q1, median, q3""")
+
+SALES_BOX_OUTLIERS_SQL = _box_sql("""SELECT v.view_id, v.record_id, v.amount FROM vals v JOIN qq USING (view_id)
+WHERE v.amount < q1 - 1.5 * (q3 - q1) OR v.amount > q3 + 1.5 * (q3 - q1)""")
+
+_CORR_COLS = ("store", "amount", "temperature", "fuel_price", "cpi", "unemployment", "markdown")
+NUMERIC_CORRELATIONS_SQL = f"""WITH {CLEAN_SALES_SQL}, {SELECTED_SQL},
+pairs AS (SELECT x.c AS col_x, y.c AS col_y FROM (SELECT unnest({list(_CORR_COLS)}) AS c) x, (SELECT unnest({list(_CORR_COLS)}) AS c) y),
+long AS (SELECT view_id, unnest({list(_CORR_COLS)}) AS c,
+                unnest([CAST(store AS DOUBLE), amount, temperature, fuel_price, cpi, unemployment, markdown]) AS v,
+                row_number() OVER () AS rid FROM sel),
+j AS (SELECT a.view_id, a.c AS col_x, b.c AS col_y, a.v AS xv, b.v AS yv FROM long a JOIN long b ON a.rid = b.rid),
+r AS (SELECT view_id, col_x, col_y,
+             CASE WHEN regr_sxx(yv, xv) * regr_syy(yv, xv) > 0
+                  THEN regr_sxy(yv, xv) / sqrt(regr_sxx(yv, xv) * regr_syy(yv, xv)) END AS r
+      FROM j GROUP BY ALL)
+SELECT v.view_id, p.col_x, p.col_y, r.r FROM dashboard_views v CROSS JOIN pairs p
+LEFT JOIN r ON r.view_id = v.view_id AND r.col_x = p.col_x AND r.col_y = p.col_y"""
+
+FEATURE_RANGES_SQL = f"""WITH {CLEAN_SALES_SQL}, {SELECTED_SQL},
+f AS (SELECT unnest(['store', 'temperature', 'fuel_price', 'cpi', 'unemployment', 'markdown']) AS feature),
+long AS (SELECT view_id, unnest(['store', 'temperature', 'fuel_price', 'cpi', 'unemployment', 'markdown']) AS feature,
+                unnest([CAST(store AS DOUBLE), temperature, fuel_price, cpi, unemployment, markdown]) AS x FROM sel),
+a AS (SELECT view_id, feature, min(x) AS min, max(x) AS max, avg(x) AS mean FROM long GROUP BY ALL)
+SELECT v.view_id, f.feature, a.min, a.max, a.mean FROM dashboard_views v CROSS JOIN f
+LEFT JOIN a ON a.view_id = v.view_id AND a.feature = f.feature"""
