@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.parallelism import spread
+
 # Views broadcast in one piece.  A view row is a few hundred bytes, so a
 # chunk stays well under a megabyte.
 MAX_BROADCAST_VIEWS = 2000
@@ -95,6 +97,7 @@ def select_for_views(
     example ``grain``) into the output.  ``lists`` overrides which
     (list column, fact column) pairs apply.
     """
+    facts = spread(facts)
     fact_cols = facts.columns
     v = _prefixed(views)
     vcols = {c: F.col(f"v__{c}") for c in views.columns}

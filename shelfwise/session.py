@@ -7,22 +7,31 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelfwise") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "shelfwise", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with AQE on and the web UI off, for tests and tools.
 
-    Jobs never call this: they use whatever session they are given.
+    ``checkpoint_dir`` is used only when the environment names no
+    ``spark.checkpoint.dir`` of its own.  Jobs never call this: they use
+    whatever session they are given.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "16g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir.fallback", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -33,9 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     is set: jobs that write intermediate tables need a folder every executor
     can reach, never a machine-local temporary one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder (for example "

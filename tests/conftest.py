@@ -7,18 +7,14 @@ from shelfwise.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = local_session(cores=8, shuffle_partitions=8, app="shelfwise-tests")
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
-    yield s
+    # The environment may name a shared checkpoint folder; tests only add one where none is set.
+    yield local_session(cores=8, shuffle_partitions=8, app="shelfwise-tests",
+                        checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
 
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +25,8 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def mid_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
