@@ -102,7 +102,7 @@ def fit_kernel_classifier(train: DataFrame, prep: PipelineModel, label: str, n_t
                           c: float = 1.0) -> PipelineModel:
     """Linear SVM (hinge loss, L2 penalty 1/(C n)) on random Fourier features."""
     svc = LinearSVC(featuresCol="kernel_features", labelCol=label, regParam=1.0 / (c * n_train),
-                    standardization=False, maxIter=200)
+                    standardization=False, maxIter=100, tol=1e-4)
     data = prep.transform(train).select("kernel_features", F.col(label).cast("double").alias(label)).persist()
     model = svc.fit(data)
     data.unpersist()

@@ -75,14 +75,14 @@ def regressor(name: str, n_train: int):
     if name == "Linear Regression":
         return LinearRegression(labelCol=TARGET, solver="normal", regParam=0.0, elasticNetParam=0.0)
     if name == "Decision Tree":
-        return DecisionTreeRegressor(labelCol=TARGET, maxDepth=MAX_DEPTH, maxBins=64, seed=SEED, cacheNodeIds=True)
+        return DecisionTreeRegressor(labelCol=TARGET, maxDepth=MAX_DEPTH, maxBins=32, seed=SEED, cacheNodeIds=True)
     if name == "Random Forest":
-        return RandomForestRegressor(labelCol=TARGET, numTrees=100, maxDepth=MAX_DEPTH, maxBins=64,
+        return RandomForestRegressor(labelCol=TARGET, numTrees=100, maxDepth=MAX_DEPTH, maxBins=32,
                                      featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=SEED,
-                                     cacheNodeIds=True, maxMemoryInMB=1024)
+                                     cacheNodeIds=True)
     if name == "Gradient Boosting":
         return GBTRegressor(labelCol=TARGET, maxIter=100, maxDepth=3, stepSize=0.1, lossType="squared",
-                            maxBins=64, seed=SEED, cacheNodeIds=True)
+                            maxBins=32, seed=SEED, cacheNodeIds=True)
     raise ValueError(f"unknown regressor {name!r}")
 
 
@@ -91,15 +91,14 @@ def classifier(name: str, n_train: int):
         return LogisticRegression(labelCol=LABEL, maxIter=1000, regParam=1.0 / n_train, elasticNetParam=0.0,
                                   standardization=False)
     if name == "Decision Tree Classifier":
-        return DecisionTreeClassifier(labelCol=LABEL, maxDepth=MAX_DEPTH, maxBins=64, impurity="gini", seed=SEED,
+        return DecisionTreeClassifier(labelCol=LABEL, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini", seed=SEED,
                                       cacheNodeIds=True)
     if name == "Random Forest Classifier":
-        return RandomForestClassifier(labelCol=LABEL, numTrees=100, maxDepth=MAX_DEPTH, maxBins=64, impurity="gini",
-                                      featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED, cacheNodeIds=True,
-                                      maxMemoryInMB=1024)
+        return RandomForestClassifier(labelCol=LABEL, numTrees=100, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini",
+                                      featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED, cacheNodeIds=True)
     if name == "Gradient Boosting Classifier":
         return GBTClassifier(labelCol=LABEL, maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic",
-                             maxBins=64, seed=SEED, cacheNodeIds=True)
+                             maxBins=32, seed=SEED, cacheNodeIds=True)
     raise ValueError(f"unknown classifier {name!r}")
 
 

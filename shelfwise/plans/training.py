@@ -10,6 +10,8 @@ the lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from shelfwise.plans.profiles import SUMMARY_COLUMNS
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import SALES, read_table
 
+# Models fitted at the same time by the comparison and training jobs.
+FIT_PARALLELISM = 5
 # The pair the dashboard scores with.
 SAVED_REGRESSOR = "Random Forest"
 SAVED_CLASSIFIER = "Gradient Boosting Classifier"
@@ -102,14 +106,24 @@ def kernel_high_sales(spark: SparkSession, folder: str) -> DataFrame:
     return held_out_predictions(spark, folder, "Support Vector Classifier")
 
 
-def _compare(spark: SparkSession, rows: DataFrame, names) -> tuple[DataFrame, dict]:
+def _compare(spark: SparkSession, rows: DataFrame, names, parallelism: int = FIT_PARALLELISM) -> tuple[DataFrame, dict]:
+    """Fit and score each named model; independent fits run as concurrent Spark jobs.
+
+    Most of a small fit is per-iteration job overhead, so running the fits
+    side by side (as ``CrossValidator(parallelism=...)`` does) keeps the
+    cluster busy.  Each thread gets its own copies of the encoder stages.
+    """
     encoders = models.encoder_stages(rows)
-    results, fitted = [], {}
-    for name in names:
-        model, scored = fit_and_score(rows, name, encoders)
-        fitted[name] = (model, scored)
+
+    def one(name):
+        model, scored = fit_and_score(rows, name, [e.copy() for e in encoders])
         r = r_squared(scored).first()
-        results.append((name, r["r2"], r["n_test"]))
+        return name, model, scored, r
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(one, names))
+    fitted = {name: (model, scored) for name, model, scored, _ in done}
+    results = [(name, r["r2"], r["n_test"]) for name, _, _, r in done]
     table = spark.createDataFrame(results, "model string, r2 double, n_test bigint")
     return table, fitted
 
@@ -150,8 +164,10 @@ def model_training(spark: SparkSession, folder: str, bundle_dir: str | None = No
     out = bundle_dir or run_dir(spark, "model_training")
     write_profile(spark, folder, f"{out}/report")
     rows = prepared_rows(spark, folder, out)
-    reg, reg_fitted = _compare(spark, rows, models.REGRESSORS)
-    clf, clf_fitted = _compare(spark, rows, models.CLASSIFIERS)
+    both, fitted = _compare(spark, rows, models.REGRESSORS + models.CLASSIFIERS)
+    reg = both.where(F.col("model").isin(*models.REGRESSORS))
+    clf = both.where(F.col("model").isin(*models.CLASSIFIERS))
+    reg_fitted = clf_fitted = fitted
     reg_model, reg_scores = reg_fitted[SAVED_REGRESSOR]
     clf_model, clf_scores = clf_fitted[SAVED_CLASSIFIER]
     bundles.save_bundle(out, reg_model, clf_model)
