@@ -27,7 +27,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-N_COMPONENTS = 64
+N_COMPONENTS = 128
 EPSILON = 0.1
 REWEIGHTS = 5
 DELTA = 1e-3
