@@ -13,32 +13,21 @@ _YEAR_LAST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
 _YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
-def _calendar_date(year: Column, month: Column, day: Column) -> Column:
-    # try_to_date resolves strictly: 31-02 and month 13 give null instead of raising.
-    return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")
-
-
 def parse_sale_date(text: Column | str) -> Column:
     """Parse a landed sale date, preferring day-first.
 
     '/', '.' and '-' are equal separators.  ``d-m-yyyy`` is tried first; when
     that is not a real calendar date the same digits are read month-first;
     ``yyyy-m-d`` is read as year-month-day.  Anything else - null, empty text,
-    words, extra characters or spaces, impossible dates - gives null.  The
-    expression runs inside whole-stage codegen; no Python is involved.
+    words, extra characters or spaces, three-digit parts, impossible dates -
+    gives null.  A regex guard fixes the shape; ``try_to_date`` resolves
+    strictly, so 31-02 gives null instead of raising.  All of it runs inside
+    whole-stage codegen.
     """
     text = F.col(text) if isinstance(text, str) else text
     norm = F.translate(text, "/.", "--")
-    a = F.regexp_extract(norm, _YEAR_LAST, 1)
-    b = F.regexp_extract(norm, _YEAR_LAST, 2)
-    y = F.regexp_extract(norm, _YEAR_LAST, 3)
-    year_last = F.coalesce(_calendar_date(y, b, a), _calendar_date(y, a, b))
-    year_first = _calendar_date(
-        F.regexp_extract(norm, _YEAR_FIRST, 1),
-        F.regexp_extract(norm, _YEAR_FIRST, 2),
-        F.regexp_extract(norm, _YEAR_FIRST, 3),
-    )
-    return F.when(norm.rlike(_YEAR_LAST), year_last).when(norm.rlike(_YEAR_FIRST), year_first)
+    year_last = F.coalesce(F.try_to_date(norm, "d-M-yyyy"), F.try_to_date(norm, "M-d-yyyy"))
+    return F.when(norm.rlike(_YEAR_LAST), year_last).when(norm.rlike(_YEAR_FIRST), F.try_to_date(norm, "yyyy-M-d"))
 
 
 def period_start(day: Column | str, grain: str) -> Column:

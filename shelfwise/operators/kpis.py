@@ -96,12 +96,16 @@ def baseline_windows(anchors: DataFrame) -> DataFrame:
 
 
 def baseline_stats(windows: DataFrame, daily: DataFrame, key: str = "view_id") -> DataFrame:
-    """Whole-table row counts and amount sums inside each key's two windows.
+    """Add whole-table row counts and amount sums inside each key's two windows.
 
-    ``daily`` has one row per calendar day, a size bounded by the calendar,
-    so it is the broadcast side of the range join.
+    ``daily`` has one row per calendar day - a size bounded by the calendar -
+    so it is the broadcast side of the range join.  Every other column of
+    ``windows`` is carried through with ``first`` (it is constant per key), so
+    the plan stays one chain with no self-join.
     """
-    d = F.broadcast(daily)
+    d = F.broadcast(daily.select(
+        "day", F.col("n_rows").alias("_d_rows"), F.col("amount_sum").alias("_d_sum"), F.col("amount_n").alias("_d_n")
+    ))
     in_mom = (F.col("day") >= F.col("mom_start")) & (F.col("day") < F.col("mom_end"))
     in_yoy = (F.col("day") >= F.col("yoy_start")) & (F.col("day") < F.col("yoy_end"))
     joined = windows.join(d, in_mom | in_yoy, "left")
@@ -109,42 +113,50 @@ def baseline_stats(windows: DataFrame, daily: DataFrame, key: str = "view_id") -
     def cond_sum(flag, c):
         return F.sum(F.when(flag, F.col(c)))
 
+    carried = [F.first(c).alias(c) for c in windows.columns if c != key]
     return joined.groupBy(key).agg(
-        F.coalesce(cond_sum(in_mom, "n_rows"), F.lit(0)).alias("mom_rows"),
-        cond_sum(in_mom, "amount_sum").alias("mom_amount_sum"),
-        F.coalesce(cond_sum(in_mom, "amount_n"), F.lit(0)).alias("mom_amount_n"),
-        F.coalesce(cond_sum(in_yoy, "n_rows"), F.lit(0)).alias("yoy_rows"),
-        cond_sum(in_yoy, "amount_sum").alias("yoy_amount_sum"),
-        F.coalesce(cond_sum(in_yoy, "amount_n"), F.lit(0)).alias("yoy_amount_n"),
+        *carried,
+        F.coalesce(cond_sum(in_mom, "_d_rows"), F.lit(0)).alias("mom_rows"),
+        cond_sum(in_mom, "_d_sum").alias("mom_amount_sum"),
+        F.coalesce(cond_sum(in_mom, "_d_n"), F.lit(0)).alias("mom_amount_n"),
+        F.coalesce(cond_sum(in_yoy, "_d_rows"), F.lit(0)).alias("yoy_rows"),
+        cond_sum(in_yoy, "_d_sum").alias("yoy_amount_sum"),
+        F.coalesce(cond_sum(in_yoy, "_d_n"), F.lit(0)).alias("yoy_amount_n"),
     )
 
 
 def view_kpis(views: DataFrame, view_months: DataFrame, daily: DataFrame) -> DataFrame:
-    """One wide row per view with every KPI input: orders, order value, anchor, windows and sales changes."""
+    """One wide row per view with every KPI input: orders, order value, anchor, windows and sales changes.
+
+    One aggregate per view gives the order statistics, the anchor and the
+    view's month sums, newest first (a list bounded by the calendar, not by
+    the rows); positions 1, 2 and 13 of that list are the latest month and
+    the months one and twelve observed months earlier.
+    """
+    month_total = F.struct(F.col("month").alias("period"), F.coalesce(F.col("amount_sum"), F.lit(0.0)).alias("total"))
     per_view = view_months.groupBy("view_id").agg(
         F.sum("n_rows").alias("orders"),
         F.sum("amount_sum").alias("amount_sum"),
         F.sum("amount_n").alias("amount_n"),
         F.min("first_day").alias("anchor"),
+        F.sort_array(F.collect_list(F.when(F.col("month").isNotNull(), month_total)), asc=False).alias("months"),
     )
-    monthly = view_months.where(F.col("month").isNotNull()).select(
-        "view_id", F.col("month").alias("period"), F.coalesce(F.col("amount_sum"), F.lit(0.0)).alias("total")
+    months = F.col("months")
+    base = views.select("view_id").join(per_view, "view_id", "left").select(
+        "view_id",
+        F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
+        "amount_sum", "amount_n", "anchor",
+        F.coalesce(F.size(months), F.lit(0)).alias("n_periods"),
+        F.get(months, 0)["period"].alias("latest_period"),
+        F.get(months, 0)["total"].alias("latest"),
+        F.get(months, 1)["total"].alias("prev_1"),
+        F.get(months, 12)["total"].alias("prev_12"),
     )
-    changes = observed_change(monthly, ["view_id"])
-    base = views.select("view_id").join(per_view, "view_id", "left")
-    windows = baseline_windows(base.select("view_id", "anchor"))
-    stats = baseline_stats(windows, daily)
+    stats = baseline_stats(baseline_windows(base), daily)
     return (
-        base.join(windows.drop("anchor"), "view_id", "left")
-        .join(stats, "view_id", "left")
-        .join(changes, "view_id", "left")
-        .withColumn("orders", F.coalesce(F.col("orders"), F.lit(0)))
-        .withColumn("order_value", F.try_divide(F.col("amount_sum"), F.col("amount_n").cast("double")))
+        stats.withColumn("order_value", F.try_divide(F.col("amount_sum"), F.col("amount_n").cast("double")))
         .withColumn("mom_mean", F.try_divide(F.col("mom_amount_sum"), F.col("mom_amount_n").cast("double")))
         .withColumn("yoy_mean", F.try_divide(F.col("yoy_amount_sum"), F.col("yoy_amount_n").cast("double")))
-        .withColumn("mom_rows", F.coalesce(F.col("mom_rows"), F.lit(0)))
-        .withColumn("yoy_rows", F.coalesce(F.col("yoy_rows"), F.lit(0)))
-        .withColumn("n_periods", F.coalesce(F.col("n_periods"), F.lit(0)))
     )
 
 

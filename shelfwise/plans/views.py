@@ -93,9 +93,8 @@ def kpi_baseline_windows(spark: SparkSession, folder: str) -> DataFrame:
     anchors = views.select("view_id").join(
         sel.groupBy("view_id").agg(F.min("sale_day").alias("anchor")), "view_id", "left"
     )
-    windows = baseline_windows(anchors)
-    stats = baseline_stats(windows, daily_partials(sales(spark, folder, ["amount"])))
-    return windows.join(stats, "view_id", "left").select(
+    stats = baseline_stats(baseline_windows(anchors), daily_partials(sales(spark, folder, ["amount"])))
+    return stats.select(
         "view_id", "anchor", "mom_start", "mom_end", "yoy_start", "yoy_end",
         F.coalesce("mom_rows", F.lit(0)).cast("long").alias("mom_rows"),
         F.coalesce("yoy_rows", F.lit(0)).cast("long").alias("yoy_rows"),
@@ -498,9 +497,9 @@ long AS (SELECT view_id, unnest({list(_CORR_COLS)}) AS c,
                 row_number() OVER () AS rid FROM sel),
 j AS (SELECT a.view_id, a.c AS col_x, b.c AS col_y, a.v AS xv, b.v AS yv FROM long a JOIN long b ON a.rid = b.rid),
 r AS (SELECT view_id, col_x, col_y,
-             CASE WHEN regr_sxx(yv, xv) * regr_syy(yv, xv) > 0
+             CASE WHEN min(xv) < max(xv) AND min(yv) < max(yv)
                   THEN regr_sxy(yv, xv) / sqrt(regr_sxx(yv, xv) * regr_syy(yv, xv)) END AS r
-      FROM j GROUP BY ALL)
+      FROM j WHERE xv IS NOT NULL AND yv IS NOT NULL GROUP BY ALL)
 SELECT v.view_id, p.col_x, p.col_y, r.r FROM dashboard_views v CROSS JOIN pairs p
 LEFT JOIN r ON r.view_id = v.view_id AND r.col_x = p.col_x AND r.col_y = p.col_y"""
 
