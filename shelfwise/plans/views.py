@@ -297,14 +297,13 @@ def sales_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson r of every ordered pair of numeric columns per view (49 rows per view)."""
+    """Pearson r of every ordered pair of numeric columns per view (49 rows per view, null where undefined)."""
     views, sel = selection(spark, folder, columns=CORRELATION_COLUMNS)
     corr = dist.pairwise_correlations(sel, CORRELATION_COLUMNS, ["view_id"])
-    empty = views.select("view_id").join(sel.select("view_id").distinct(), "view_id", "left_anti")
-    pairs = [F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.lit(None).cast("double").alias("r"))
-             for x in CORRELATION_COLUMNS for y in CORRELATION_COLUMNS]
-    none = empty.select("view_id", F.inline(F.array(*pairs)))
-    return corr.unionByName(none)
+    grid = [F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"))
+            for x in CORRELATION_COLUMNS for y in CORRELATION_COLUMNS]
+    cells = views.select("view_id", F.inline(F.array(*grid)))
+    return cells.join(corr, ["view_id", "col_x", "col_y"], "left").select("view_id", "col_x", "col_y", "r")
 
 
 def feature_ranges(spark: SparkSession, folder: str) -> DataFrame:

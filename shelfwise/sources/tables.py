@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import nan_to_null, parse_sale_date
+from shelfwise.operators.parallelism import spread
 
 SALES = "weekly_sales"
 VIEWS = "dashboard_views"
@@ -47,8 +48,8 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned ``weekly_sales`` fact rows of ``folder``."""
-    return clean_sales(read_table(spark, folder, SALES))
+    """The cleaned ``weekly_sales`` fact rows of ``folder``, spread over the cores when the file is thin."""
+    return clean_sales(spread(read_table(spark, folder, SALES)))
 
 
 def read_views(spark: SparkSession, folder: str) -> DataFrame:
