@@ -55,13 +55,22 @@ def fourier_map(df: DataFrame, columns: Sequence[str], components: int = N_COMPO
         s = s if s > 0 else 1.0
         standardise.append(f"(`{c}` - ({m!r})) / ({s!r}) AS `_z{i}`")
     scale_stage = SQLTransformer(statement="SELECT *, " + ", ".join(standardise) + " FROM __THIS__")
-    exprs = []
-    for k in range(components):
-        terms = " + ".join(f"({float(w[k, j])!r}) * `_z{j}`" for j in range(d))
-        exprs.append(f"{scale!r} * cos({float(b[k])!r} + {terms}) AS `_rff{k}`")
-    rff = SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
+    # One literal row of weights per component; the map is evaluated with array
+    # higher-order functions, so the generated code stays small at any width.
+    rows = ", ".join(
+        "named_struct('w', array(" + ", ".join(repr(float(v)) for v in w[k]) + f"), 'b', {float(b[k])!r})"
+        for k in range(components)
+    )
+    zs = ", ".join(f"`_z{j}`" for j in range(d))
+    rff = SQLTransformer(statement=(
+        f"SELECT *, transform(array({rows}), c -> {scale!r} * cos(c.b + aggregate("
+        f"zip_with(c.w, array({zs}), (p, q) -> p * q), 0D, (acc, t) -> acc + t))) AS `_rff` FROM __THIS__"
+    ))
+    unpack = SQLTransformer(statement=(
+        "SELECT *, " + ", ".join(f"`_rff`[{k}] AS `_rff{k}`" for k in range(components)) + " FROM __THIS__"
+    ))
     assemble = VectorAssembler(inputCols=[f"_rff{k}" for k in range(components)], outputCol=out_col)
-    return [scale_stage, rff, assemble]
+    return [scale_stage, rff, unpack, assemble]
 
 
 def fit_kernel_regressor(train: DataFrame, prep: PipelineModel, label: str, n_train: int,

@@ -22,7 +22,6 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.ml import kernels
 from shelfwise.ml.features import LABEL, TARGET, TEXT_FEATURES, sorted_codes

@@ -75,6 +75,31 @@ def number_rows(
     return numbered
 
 
+# Groups with more values than this are answered from a sketch band instead of a full sort.
+BAND_MIN_GROUP = 200_000
+# Sketch accuracy of the band: the rank error of percentile_approx is at most n / accuracy.
+BAND_ACCURACY = 10_000
+_BAND_HALF_WIDTH = 3.0 / BAND_ACCURACY
+
+
+def _rank_position(p: float, method: str):
+    if method == "linear":
+        return F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
+    if method == "midpoint":
+        return F.least(F.greatest(F.lit(p) * F.col("n") + 0.5, F.lit(1.0)), F.col("n").cast("double"))
+    raise ValueError(f"unknown quantile method {method!r}")
+
+
+def _interpolate(wanted: DataFrame, values_at: DataFrame, keys: list[str]) -> DataFrame:
+    lo_v = values_at.withColumnRenamed("_pos", "lo").withColumnRenamed("_v", "v_lo")
+    hi_v = values_at.withColumnRenamed("_pos", "hi").withColumnRenamed("_v", "v_hi")
+    return (
+        wanted.join(lo_v, [*keys, "lo"], "left")
+        .join(hi_v, [*keys, "hi"], "left")
+        .withColumn("qv", F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -91,36 +116,78 @@ def exact_quantiles(
     * ``"midpoint"`` - p·n + 0.5 clamped to [1, n] (Hyndman and Fan type 5,
       what box plots use).
 
-    Fractional ranks interpolate linearly between the two neighbours.
-    The result has the group columns, ``n`` and one column per quantile;
-    groups without values are absent.
+    Fractional ranks interpolate linearly between the two neighbours.  The
+    result has the group columns, ``n`` and one column per quantile; groups
+    without values are absent.
+
+    Groups of up to :data:`BAND_MIN_GROUP` values are ranked in full with
+    :func:`number_rows`.  Larger groups avoid the full sort: a mergeable
+    sketch gives values a and b a few ranks per ten thousand either side of
+    each wanted rank; one pass counts the values below a and inside [a, b];
+    when the wanted ranks fall inside the band - which the sketch's error
+    bound guarantees - only the band is ranked.  A group whose band misses
+    goes to the full ranking, so the result is always exact.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).cast("double").alias("_v"))
-    numbered = number_rows(vals, ["_v"], group_by, name="_pos")
-    sizes = numbered.groupBy(*group_by).agg(F.count("*").alias("n"))
-    rank_cols = []
-    for label, p in probs.items():
-        if method == "linear":
-            h = F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
-        elif method == "midpoint":
-            h = F.least(F.greatest(F.lit(p) * F.col("n") + 0.5, F.lit(1.0)), F.col("n").cast("double"))
-        else:
-            raise ValueError(f"unknown quantile method {method!r}")
-        rank_cols.append(F.struct(F.lit(label).alias("label"), h.alias("h")))
-    wanted = (
-        sizes.select(*group_by, "n", F.explode(F.array(*rank_cols)).alias("q"))
-        .select(*group_by, "n", F.col("q.label").alias("label"), F.col("q.h").alias("h"))
-        .withColumn("lo", F.floor("h").cast("long"))
-        .withColumn("hi", F.ceil("h").cast("long"))
-    )
-    picks = wanted.select(*group_by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos")).distinct()
-    at_rank = numbered.join(picks, [*group_by, "_pos"], "left_semi").select(*group_by, "_pos", "_v")
-    lo_v = at_rank.withColumnRenamed("_pos", "lo").withColumnRenamed("_v", "v_lo")
-    hi_v = at_rank.withColumnRenamed("_pos", "hi").withColumnRenamed("_v", "v_hi")
-    q = (
-        wanted.join(lo_v, [*group_by, "lo"], "left")
-        .join(hi_v, [*group_by, "hi"], "left")
-        .withColumn("qv", F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-    )
-    out = q.groupBy(*group_by, "n").pivot("label", list(probs)).agg(F.first("qv"))
-    return out
+    synthetic = not group_by
+    keys = ["_all"] if synthetic else list(group_by)
+    source = df.withColumn("_all", F.lit(0)) if synthetic else df
+    vals = source.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    counts = vals.groupBy(*keys).agg(F.count("*").alias("n")).persist()
+    large_groups = counts.where(F.col("n") > BAND_MIN_GROUP)
+    has_large = large_groups.limit(1).count() > 0
+
+    def wanted_ranks(sized: DataFrame, extra: list) -> DataFrame:
+        per_prob = [
+            F.struct(F.lit(label).alias("label"), _rank_position(p, method).alias("h"), *extra_k)
+            for (label, p), extra_k in zip(probs.items(), extra)
+        ]
+        out = sized.select(*keys, "n", F.explode(F.array(*per_prob)).alias("q")).select(*keys, "n", "q.*")
+        return out.withColumn("lo", F.floor("h").cast("long")).withColumn("hi", F.ceil("h").cast("long"))
+
+    def full_ranking(groups: DataFrame | None) -> DataFrame:
+        chosen_vals = vals if groups is None else vals.join(groups, keys, "left_semi")
+        chosen = counts if groups is None else counts.join(groups, keys, "left_semi")
+        wanted = wanted_ranks(chosen, [[] for _ in probs])
+        numbered = number_rows(chosen_vals, ["_v"], keys, name="_pos")
+        picks = wanted.select(*keys, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos")).distinct()
+        at = numbered.join(picks, [*keys, "_pos"], "left_semi").select(*keys, "_pos", "_v")
+        return _interpolate(wanted.select(*keys, "n", "label", "h", "lo", "hi"), at, keys)
+
+    if not has_large:
+        q = full_ranking(None)
+    else:
+        fractions = []
+        for p in probs.values():
+            fractions += [max(p - _BAND_HALF_WIDTH, 0.0), min(p + _BAND_HALF_WIDTH, 1.0)]
+        sketches = (
+            vals.join(large_groups.select(*keys), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.percentile_approx("_v", fractions, BAND_ACCURACY).alias("_sketch"))
+            .join(large_groups, keys, "inner")
+        )
+        bounds = [[F.col("_sketch")[2 * k].alias("a"), F.col("_sketch")[2 * k + 1].alias("b")]
+                  for k in range(len(probs))]
+        wanted = wanted_ranks(sketches, bounds)
+        counted = (
+            vals.join(wanted.select(*keys, "label", "a", "b"), keys, "inner")
+            .groupBy(*keys, "label")
+            .agg(F.count_if(F.col("_v") < F.col("a")).alias("below"),
+                 F.count_if(F.col("_v").between(F.col("a"), F.col("b"))).alias("inside"))
+        )
+        checked = wanted.join(counted, [*keys, "label"], "inner").withColumn(
+            "fits", (F.col("below") < F.col("lo")) & (F.col("hi") <= F.col("below") + F.col("inside"))
+        ).persist()
+        missed = checked.groupBy(*keys).agg(F.min(F.col("fits").cast("int")).alias("all_fit")).where("all_fit = 0")
+        good = checked.join(missed.select(*keys), keys, "left_anti")
+        band = vals.join(good.select(*keys, "label", "a", "b", "below"), keys, "inner").where(
+            F.col("_v").between(F.col("a"), F.col("b"))
+        )
+        ranked = number_rows(band.select(*keys, "label", "below", "_v"), ["_v"], [*keys, "label"], name="_in_band")
+        at = ranked.select(*keys, "label", (F.col("below") + F.col("_in_band")).alias("_pos"), "_v")
+        picks = good.select(*keys, "label", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos"))
+        at = at.join(picks, [*keys, "label", "_pos"], "left_semi")
+        q = _interpolate(good.select(*keys, "n", "label", "h", "lo", "hi"), at, [*keys, "label"])
+        small_or_missed = counts.where(F.col("n") <= BAND_MIN_GROUP).select(*keys).unionByName(missed.select(*keys))
+        q = q.unionByName(full_ranking(small_or_missed))
+    out = q.groupBy(*keys, "n").pivot("label", list(probs)).agg(F.first("qv"))
+    return out.drop("_all") if synthetic else out

@@ -13,7 +13,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     least that many splits - any table large enough to matter - are returned
     unchanged, so no shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan remotely; leave it as it is.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.functions import nan_to_null, parse_sale_date
 from shelfwise.operators.parallelism import spread

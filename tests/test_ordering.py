@@ -57,3 +57,25 @@ def test_box_quartiles_example(spark):
     assert (r["q1"], r["m"], r["q3"]) == (1.5, 2.5, 3.5)
     r = exact_quantiles(df, "x", {"q1": 0.25, "m": 0.5, "q3": 0.75}).first()
     assert (r["q1"], r["m"], r["q3"]) == (1.75, 2.5, 3.25)
+
+
+@pytest.mark.parametrize("method", ["linear", "midpoint"])
+def test_sketch_band_path_is_exact(spark, monkeypatch, method):
+    import shelfwise.operators.ordering as ordering
+
+    monkeypatch.setattr(ordering, "BAND_MIN_GROUP", 1000)
+    rng = random.Random(11)
+    # Made-up values: a hot group answered from the sketch band, small groups ranked in full, many ties.
+    rows = [("hot", float(rng.randint(0, 300))) for _ in range(6000)]
+    rows += [(f"g{k}", float(rng.gauss(0, 1))) for k in range(4) for _ in range(50)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "p99": 0.99}
+    got = {r["g"]: r for r in exact_quantiles(df, "x", probs, ["g"], method=method).collect()}
+    for g in {r[0] for r in rows}:
+        values = [x for gg, x in rows if gg == g]
+        for label, p in probs.items():
+            want = np.quantile(values, p) if method == "linear" else _type5(values, p)
+            assert got[g][label] == pytest.approx(want), (g, label)
+    ungrouped = exact_quantiles(df.where("g = 'hot'"), "x", probs, method=method).first()
+    hot = [x for gg, x in rows if gg == "hot"]
+    assert ungrouped["med"] == pytest.approx(np.quantile(hot, 0.5) if method == "linear" else _type5(hot, 0.5))
