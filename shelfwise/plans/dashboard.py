@@ -3,8 +3,13 @@
 ``dashboard_snapshot`` returns ``view_id, section, item`` where ``item`` is a
 JSON object: one row per KPI card, leader, trend point, treemap tile, top
 store, histogram bin, box plot, correlation cell, cumulative-chart point,
-what-if range and the export's row count.  Each section comes from the job
-that computes it, so the snapshot is exactly what the individual jobs return.
+what-if range and the export's row and sales totals.
+
+The views are applied to the fact rows once.  That selection - every view
+with its rows, carrying each view's grain, stacking choice and drill-down
+lists - is checkpointed in the shared checkpoint folder; every section,
+the drill-down ones included, is derived from it instead of joining the
+facts again.
 """
 
 from __future__ import annotations
@@ -12,33 +17,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import distributions as dist
+from shelfwise.operators.selection import DRILL_LISTS, list_allows, select_for_views
 from shelfwise.plans import views as jobs
+from shelfwise.plans.common import sales
+from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.sources.tables import read_views
+
+_CARRIED = ("grain", "stack_by", "drill_stores", "drill_categories", "drill_products")
+
 
-SECTIONS = (
-    ("cards", jobs.dashboard_scorecard),
-    ("top_product", jobs.top_product),
-    ("top_store", jobs.top_store),
-    ("trend", jobs.view_sales_trend),
-    ("categories", jobs.category_ranking),
-    ("top_stores", jobs.top_ten_stores),
-    ("order_values", jobs.order_value_distribution),
-    ("box", jobs.sales_box_summary),
-    ("correlations", jobs.numeric_correlations),
-    ("cumulative", jobs.view_cumulative_chart),
-    ("what_if_ranges", jobs.feature_ranges),
-    ("export", jobs.selection_order_stats),
-)
+def _item(section: str, df: DataFrame) -> DataFrame:
+    payload = [c for c in df.columns if c != "view_id"]
+    return df.select("view_id", F.lit(section).alias("section"), F.to_json(F.struct(*payload)).alias("item"))
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every section of every view's dashboard, one JSON item per row."""
-    parts = []
-    for section, job in SECTIONS:
-        df = job(spark, folder)
-        payload = [c for c in df.columns if c != "view_id"]
-        parts.append(df.select("view_id", F.lit(section).alias("section"),
-                               F.to_json(F.struct(*payload)).alias("item")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    ensure_checkpoint_dir(spark)
+    views = read_views(spark, folder)
+    facts = sales(spark, folder, ["record_id", *jobs.CORRELATION_COLUMNS])
+    sel = select_for_views(facts, views, keep_view_cols=_CARRIED).checkpoint(eager=True)
+    drill_ok = F.lit(True)
+    for list_col, row_col in DRILL_LISTS:
+        drill_ok = drill_ok & list_allows(F.col(list_col), F.col(row_col))
+    drilled = sel.where(drill_ok)
+    by_product = jobs.member_totals_from(sel, "product")
+    by_store = jobs.member_totals_from(sel, "store")
+    by_category = jobs.member_totals_from(sel, "category")
+    sections = [
+        _item("cards", jobs.scorecard_from(views, sel, facts)),
+        _item("top_product", jobs.top_product_from(by_product)),
+        _item("top_store", jobs.top_store_from(by_store)),
+        _item("trend", jobs.trend_from(drilled)),
+        _item("categories", jobs.category_ranking_from(by_category)),
+        _item("top_stores", jobs.top_ten_from(by_store)),
+        _item("order_values", dist.round_histogram(sel, "amount", ["view_id"])),
+        _item("box", jobs.box_summary_from(sel)),
+        _item("correlations", jobs.correlations_from(views, sel)),
+        _item("cumulative", jobs.cumulative_from(drilled)),
+        _item("what_if_ranges", jobs.ranges_from(views, sel)),
+        _item("export", jobs.order_stats_from(views, sel)),
+    ]
+    out = sections[0]
+    for part in sections[1:]:
+        out = out.unionByName(part)
     return out

@@ -62,7 +62,10 @@ def drill_down_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def selection_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Order count (rows), mean order value and sales total of each view's selection."""
-    views, sel = selection(spark, folder)
+    return order_stats_from(*selection(spark, folder))
+
+
+def order_stats_from(views: DataFrame, sel: DataFrame) -> DataFrame:
     per = sel.groupBy("view_id").agg(
         F.count("*").alias("orders"), F.avg("amount").alias("order_value"), F.sum("amount").alias("total")
     )
@@ -78,8 +81,7 @@ def selection_order_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def _kpis(spark: SparkSession, folder: str) -> DataFrame:
     views, sel = selection(spark, folder)
-    daily = daily_partials(sales(spark, folder, ["amount"]))
-    return view_kpis(views, view_month_partials(sel), daily)
+    return view_kpis(views, view_month_partials(sel), daily_partials(sales(spark, folder, ["amount"])))
 
 
 def dashboard_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +89,10 @@ def dashboard_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard_rows(_kpis(spark, folder))
 
 
+def scorecard_from(views: DataFrame, sel: DataFrame, facts: DataFrame) -> DataFrame:
+    return scorecard_rows(view_kpis(views, view_month_partials(sel), daily_partials(facts)))
+
+
 def kpi_baseline_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's anchor date, its prior-month and prior-year windows and their whole-table row counts."""
     views, sel = selection(spark, folder, columns=())
@@ -160,7 +166,10 @@ def year_over_year_sales(spark: SparkSession, folder: str) -> DataFrame:
 # -- leaders ------------------------------------------------------------------------------------
 
 def _member_totals(spark: SparkSession, folder: str, member: str) -> DataFrame:
-    _, sel = selection(spark, folder, columns=("amount",))
+    return member_totals_from(selection(spark, folder, columns=("amount",))[1], member)
+
+
+def member_totals_from(sel: DataFrame, member: str) -> DataFrame:
     return sel.where(F.col(member).isNotNull()).groupBy("view_id", member).agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total")
     )
@@ -168,26 +177,40 @@ def _member_totals(spark: SparkSession, folder: str, member: str) -> DataFrame:
 
 def top_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's best-selling product; ties to the smallest name."""
-    return top_member(_member_totals(spark, folder, "product"), ["view_id"], "product").select(
-        "view_id", "product", "total"
-    )
+    return top_product_from(_member_totals(spark, folder, "product"))
+
+
+def top_product_from(product_totals: DataFrame) -> DataFrame:
+    return top_member(product_totals, ["view_id"], "product").select("view_id", "product", "total")
 
 
 def top_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's best-selling store; ties to the smallest store number."""
-    return top_member(_member_totals(spark, folder, "store"), ["view_id"], "store").select("view_id", "store", "total")
+    return top_store_from(_member_totals(spark, folder, "store"))
+
+
+def top_store_from(store_totals: DataFrame) -> DataFrame:
+    return top_member(store_totals, ["view_id"], "store").select("view_id", "store", "total")
 
 
 def top_ten_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's ten best-selling stores, ranked from 1."""
-    return top_k(_member_totals(spark, folder, "store"), ["view_id"], "store", 10).select(
+    return top_ten_from(_member_totals(spark, folder, "store"))
+
+
+def top_ten_from(store_totals: DataFrame) -> DataFrame:
+    return top_k(store_totals, ["view_id"], "store", 10).select(
         "view_id", F.col("rank").cast("int").alias("rank"), "store", "total"
     )
 
 
 def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's categories ranked by sales with their share of its categorised sales (the treemap)."""
-    ranked = ranking_with_share(_member_totals(spark, folder, "category"), ["view_id"], "category")
+    return category_ranking_from(_member_totals(spark, folder, "category"))
+
+
+def category_ranking_from(category_totals: DataFrame) -> DataFrame:
+    ranked = ranking_with_share(category_totals, ["view_id"], "category")
     return ranked.select("view_id", F.col("position").cast("int").alias("position"), "category", "total", "share")
 
 
@@ -196,7 +219,11 @@ def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def view_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per period of each view's drill-down selection at the view's own grain."""
     _, sel = selection(spark, folder, columns=("amount",), drill=True, keep_view_cols=("grain",))
-    return period_totals(sel, by=["view_id"], grain_col="grain").select("view_id", "period", "total")
+    return trend_from(sel)
+
+
+def trend_from(drilled: DataFrame) -> DataFrame:
+    return period_totals(drilled, by=["view_id"], grain_col="grain").select("view_id", "period", "total")
 
 
 def view_cumulative_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +234,11 @@ def view_cumulative_chart(spark: SparkSession, folder: str) -> DataFrame:
     within each period in ascending order; nothing accumulates over time.
     """
     _, sel = selection(spark, folder, columns=("amount",), drill=True, keep_view_cols=("grain", "stack_by"))
-    dated = sel.where(F.col("sale_day").isNotNull()).withColumn("period", period_start_by("sale_day", "grain"))
+    return cumulative_from(sel)
+
+
+def cumulative_from(drilled: DataFrame) -> DataFrame:
+    dated = drilled.where(F.col("sale_day").isNotNull()).withColumn("period", period_start_by("sale_day", "grain"))
     member = (
         F.when(F.col("stack_by") == "store", F.col("store").cast("string"))
         .when(F.col("stack_by") == "category", F.col("category"))
@@ -278,13 +309,15 @@ RANGE_FEATURES = ("store", "temperature", "fuel_price", "cpi", "unemployment", "
 
 def order_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's order values in round-numbered bins (about 30 bins, width 1, 2 or 5 times 10^k)."""
-    _, sel = selection(spark, folder, columns=("amount",))
-    return dist.round_histogram(sel, "amount", ["view_id"])
+    return dist.round_histogram(selection(spark, folder, columns=("amount",))[1], "amount", ["view_id"])
 
 
 def sales_box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each view's box-plot figures of its order values: n, quartiles and whiskers."""
-    _, sel = selection(spark, folder, columns=("amount",))
+    return box_summary_from(selection(spark, folder, columns=("amount",))[1])
+
+
+def box_summary_from(sel: DataFrame) -> DataFrame:
     return dist.box_summary(sel, "amount", ["view_id"]).select(
         "view_id", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi"
     )
@@ -298,7 +331,10 @@ def sales_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns per view (49 rows per view, null where undefined)."""
-    views, sel = selection(spark, folder, columns=CORRELATION_COLUMNS)
+    return correlations_from(*selection(spark, folder, columns=CORRELATION_COLUMNS))
+
+
+def correlations_from(views: DataFrame, sel: DataFrame) -> DataFrame:
     corr = dist.pairwise_correlations(sel, CORRELATION_COLUMNS, ["view_id"])
     grid = [F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"))
             for x in CORRELATION_COLUMNS for y in CORRELATION_COLUMNS]
@@ -308,7 +344,10 @@ def numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Min, max and mean of each numeric what-if input over each view's selection."""
-    views, sel = selection(spark, folder, columns=RANGE_FEATURES)
+    return ranges_from(*selection(spark, folder, columns=RANGE_FEATURES))
+
+
+def ranges_from(views: DataFrame, sel: DataFrame) -> DataFrame:
     ranges = dist.value_ranges(sel, RANGE_FEATURES, ["view_id"])
     empty = views.select("view_id").join(sel.select("view_id").distinct(), "view_id", "left_anti")
     rows = [F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("min"),
