@@ -75,8 +75,9 @@ def number_rows(
     return numbered
 
 
-# Groups with more values than this are answered from a sketch band instead of a full sort.
-BAND_MIN_GROUP = 200_000
+# Groups with more values than this are answered from a sketch band instead of a full sort;
+# below it a distributed sort costs less than the extra passes of the band.
+BAND_MIN_GROUP = 5_000_000
 # Sketch accuracy of the band: the rank error of percentile_approx is at most n / accuracy.
 BAND_ACCURACY = 10_000
 _BAND_HALF_WIDTH = 3.0 / BAND_ACCURACY
