@@ -132,7 +132,8 @@ def exact_quantiles(
     synthetic = not group_by
     keys = ["_all"] if synthetic else list(group_by)
     source = df.withColumn("_all", F.lit(0)) if synthetic else df
-    vals = source.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    # The values feed a count, a sample, the ranking and the picks: keep them instead of recomputing the input.
+    vals = source.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v")).persist()
     counts = vals.groupBy(*keys).agg(F.count("*").alias("n")).persist()
     large_groups = counts.where(F.col("n") > BAND_MIN_GROUP)
     has_large = large_groups.limit(1).count() > 0

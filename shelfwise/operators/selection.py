@@ -5,9 +5,11 @@ category, product, store type and holiday, plus a second (drill-down) stage
 on store, category and product.  A null or empty list is no filter; a null
 row value fails a non-empty list; text matches exactly.
 
-Views are a small, human-made table, so the join is a broadcast
-nested-loop join: every fact partition is scanned where it lies, tested
-against the broadcast views and never shuffled.  The number of views is
+Views are a small, human-made table, so the views are broadcast and every
+fact partition is filtered where it lies, never shuffled.  Views with a
+bounded date range are matched through month keys (a broadcast hash join),
+the rest through an "any month" key of the same join; without the date
+filter the views are broadcast to a nested-loop join.  The number of views is
 checked before broadcasting; beyond :data:`MAX_BROADCAST_VIEWS` the views
 are split into hash chunks of that size and each chunk is broadcast on its
 own (one extra scan of the facts per chunk) rather than falling back to a
@@ -27,6 +29,11 @@ from shelfwise.operators.parallelism import spread
 # Views broadcast in one piece.  A view row is a few hundred bytes, so a
 # chunk stays well under a megabyte.
 MAX_BROADCAST_VIEWS = 2000
+# Longest date range (in calendar months) matched through month keys; a chunk's
+# keys stay under MAX_BROADCAST_VIEWS x 241 rows of (view id, month).
+MAX_BUCKET_MONTHS = 240
+# Join key standing for "any month", held by every fact row and by views without a usable range.
+_ANY_MONTH = "0001-01-01"
 
 GLOBAL_LISTS = (
     ("stores", "store"),
@@ -96,14 +103,21 @@ def select_for_views(
     adds the drill-down lists.  ``keep_view_cols`` carries view columns (for
     example ``grain``) into the output.  ``lists`` overrides which
     (list column, fact column) pairs apply.
+
+    With the date filter on, the views are matched in one broadcast hash
+    join on month keys: a view whose range covers at most
+    :data:`MAX_BUCKET_MONTHS` calendar months holds one key per month it
+    covers, other views hold an "any month" key, and each fact row holds its
+    own month and the "any month" key.  A row is then tested only against
+    views whose range can hold it, in a single pass over the facts.
     """
     facts = spread(facts)
     fact_cols = facts.columns
     v = _prefixed(views)
     vcols = {c: F.col(f"v__{c}") for c in views.columns}
     fcols = {c: facts[c] for c in fact_cols}
-    cond = view_condition(facts["sale_day"] if "sale_day" in fact_cols else F.lit(None), fcols, vcols,
-                          dates=dates, dims=dims, drill=drill, lists=lists)
+    day = facts["sale_day"] if "sale_day" in fact_cols else F.lit(None).cast("date")
+    cond = view_condition(day, fcols, vcols, dates=dates, dims=dims, drill=drill, lists=lists)
     out_cols = [F.col("v__view_id").alias("view_id")]
     out_cols += [F.col(f"v__{c}").alias(c) for c in keep_view_cols]
     out_cols += [facts[c] for c in fact_cols]
@@ -113,7 +127,28 @@ def select_for_views(
     parts = []
     for i in range(chunks):
         chunk = v if chunks == 1 else v.where(F.pmod(F.xxhash64("v__view_id"), F.lit(chunks)) == i)
-        parts.append(facts.join(F.broadcast(chunk), cond, "inner").select(out_cols))
+        if not dates or "sale_day" not in fact_cols:
+            parts.append(facts.join(F.broadcast(chunk), cond, "inner").select(out_cols))
+            continue
+        start, end = F.col("v__start_date"), F.col("v__end_date")
+        first, last = F.trunc(start, "month"), F.trunc(end, "month")
+        span = F.months_between(last, first)
+        bounded = start.isNotNull() & end.isNotNull()
+        bucketed = bounded & (span >= 0) & (span <= MAX_BUCKET_MONTHS)
+        # Every view gets join keys: the months its range covers, or the "any month"
+        # key when it has no usable range.  A bounded range with start after end
+        # gets no key and selects nothing.
+        any_month = F.lit(_ANY_MONTH).cast("date")
+        keys = chunk.where(bucketed | ~bounded).select(
+            F.col("v__view_id").alias("_kv"),
+            F.explode(
+                F.when(bucketed, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array(any_month))
+            ).alias("_month"),
+        )
+        keyed = facts.withColumn("_month", F.explode(F.array(F.trunc("sale_day", "month"), any_month)))
+        candidates = keyed.join(F.broadcast(keys), "_month", "inner")
+        matched = candidates.join(F.broadcast(chunk), F.col("_kv") == F.col("v__view_id"), "inner").where(cond)
+        parts.append(matched.select(out_cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
