@@ -145,7 +145,8 @@ def select_for_views(
                 F.when(bucketed, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array(any_month))
             ).alias("_month"),
         )
-        keyed = facts.withColumn("_month", F.explode(F.array(F.trunc("sale_day", "month"), any_month)))
+        # array_distinct: a row dated in the sentinel month itself must not be matched twice.
+        keyed = facts.withColumn("_month", F.explode(F.array_distinct(F.array(F.trunc("sale_day", "month"), any_month))))
         candidates = keyed.join(F.broadcast(keys), "_month", "inner")
         matched = candidates.join(F.broadcast(chunk), F.col("_kv") == F.col("v__view_id"), "inner").where(cond)
         parts.append(matched.select(out_cols))

@@ -65,3 +65,12 @@ def test_chunked_broadcast_equals_single(spark, monkeypatch):
     monkeypatch.setattr(sel, "MAX_BROADCAST_VIEWS", 2)
     many = sorted(map(tuple, select_for_views(_facts(spark), views).select("view_id", "record_id").collect()))
     assert one == many
+
+
+def test_sentinel_month_dates_are_not_duplicated(spark):
+    # Made-up rows dated in January of year 1, the month the "any month" key uses.
+    rows = [(1, D(1, 1, 5), 1, "Bakery", "Bread", "A", False, 1.0), (2, D(1, 2, 5), 1, "Bakery", "Bread", "A", False, 2.0)]
+    facts = spark.createDataFrame(rows, FACTS)
+    views = spark.createDataFrame([_view(view_id=1), _view(view_id=2, start_date=D(1, 1, 1), end_date=D(1, 1, 31))], VIEWS)
+    got = sorted(map(tuple, select_for_views(facts, views).select("view_id", "record_id").collect()))
+    assert got == [(1, 1), (1, 2), (2, 1)]
