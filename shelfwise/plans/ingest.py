@@ -19,3 +19,15 @@ def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
     rows, _ = ingest_csv_lines(lines, out_dir or run_dir(spark, "sales_csv_ingest"))
     return rows
 
+
+
+def sales_csv_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The landed lines the ingest rejects: ``line_id, file_name, line_no, reason, line``.
+
+    Reasons are ``blank``, ``header`` (a repeated header line), ``field_count``,
+    ``bad_store``, ``bad_number`` and ``bad_holiday``; line 1 of each file is its
+    header and is neither a row nor quarantined.
+    """
+    lines = read_table(spark, folder, CSV_LINES)
+    _, quarantine = ingest_csv_lines(lines, out_dir or run_dir(spark, "sales_csv_ingest"))
+    return quarantine

@@ -62,3 +62,16 @@ def test_fields_agree_with_python_csv_module(spark, mid_dir):
         checked += 1
     assert checked > 0.9 * len(local) - 100
     assert set(OUTPUT_COLUMNS) == set(rows.columns)
+
+
+def test_every_line_is_a_row_a_header_or_quarantined(spark, mid_dir, tmp_path):
+    from shelfwise.plans.ingest import sales_csv_ingest, sales_csv_quarantine
+
+    lines = spark.read.parquet(os.path.join(mid_dir, "sales_csv_lines.parquet"))
+    rows = sales_csv_ingest(spark, mid_dir, str(tmp_path / "a"))
+    rejected = sales_csv_quarantine(spark, mid_dir, str(tmp_path / "b"))
+    headers = lines.where("line_no = 1").count()
+    assert rows.count() + rejected.count() + headers == lines.count()
+    assert rows.join(rejected, "line_id").count() == 0
+    assert {r["reason"] for r in rejected.select("reason").distinct().collect()} <= {
+        "blank", "header", "field_count", "bad_store", "bad_number", "bad_holiday"}
