@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 def top_member(totals: DataFrame, group_by: Sequence[str], member: str, value: str = "total") -> DataFrame:
     """The member with the largest ``value`` per group; ties go to the smallest member.
 
-    Two aggregations instead of a window: the maximum per group, then the
-    smallest member reaching it, so no group is ever gathered in one task.
+    One aggregate over (descending value, member) pairs, combined on the map
+    side, so no group is gathered in one task and each total is summed once.
+    Null values count as the smallest; a null member is taken only when alone.
     """
-    best = totals.groupBy(*group_by).agg(F.max(value).alias("_best"))
-    return (
-        totals.join(best, list(group_by), "inner")
-        .where(F.col(value) == F.col("_best"))
-        .groupBy(*group_by)
-        .agg(F.min(member).alias(member), F.first("_best").alias(value))
+    order = F.struct(
+        F.col(value).isNull().alias("missing"), (-F.col(value)).alias("negated"),
+        F.col(member).isNull().alias("unnamed"), F.col(member).alias("member"), F.col(value).alias("value"),
     )
+    best = totals.groupBy(*group_by).agg(F.min(order).alias("_best"))
+    return best.select(*group_by, F.col("_best.member").alias(member), F.col("_best.value").alias(value))
 
 
 def top_k(totals: DataFrame, group_by: Sequence[str], member: str, k: int, value: str = "total",

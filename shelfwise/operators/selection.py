@@ -136,10 +136,10 @@ def select_for_views(
         bounded = start.isNotNull() & end.isNotNull()
         bucketed = bounded & (span >= 0) & (span <= MAX_BUCKET_MONTHS)
         # Every view gets join keys: the months its range covers, or the "any month"
-        # key when it has no usable range.  A bounded range with start after end
-        # gets no key and selects nothing.
+        # key when it has no range or one too long to list.  Only a range with start
+        # after end gets no key and selects nothing.
         any_month = F.lit(_ANY_MONTH).cast("date")
-        keys = chunk.where(bucketed | ~bounded).select(
+        keys = chunk.where(~bounded | (start <= end)).select(
             F.col("v__view_id").alias("_kv"),
             F.explode(
                 F.when(bucketed, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array(any_month))

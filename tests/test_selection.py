@@ -74,3 +74,10 @@ def test_sentinel_month_dates_are_not_duplicated(spark):
     views = spark.createDataFrame([_view(view_id=1), _view(view_id=2, start_date=D(1, 1, 1), end_date=D(1, 1, 31))], VIEWS)
     got = sorted(map(tuple, select_for_views(facts, views).select("view_id", "record_id").collect()))
     assert got == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_ranges_of_any_length_select_their_rows(spark):
+    for months in (240, 241, 242, 400):
+        start = D(2022 - months // 12, 12 - months % 12 or 12, 1)
+        assert _ids(spark, _view(start_date=start, end_date=D(2022, 12, 31))) == [1, 2, 3], months
+    assert _ids(spark, _view(start_date=D(2060, 1, 1), end_date=D(2022, 12, 31))) == []
