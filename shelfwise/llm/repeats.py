@@ -281,10 +281,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from their texts; documents of which nothing stays are dropped.
 
-    Half a character at the edge of a cut goes with it.
+    Half a character at the edge of a cut goes with it, as do replacement characters of a text that is cut.
     """
     found = remove_repeats(docs).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    text = F.replace(F.decode("kept", F.lit("UTF-8")), F.lit("�"), F.lit(""))
+    kept = F.col("kept").cast("string")
+    text = F.when(F.size("spans") == 0, kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
     return found.select(*[
         text.alias(c) if c == "text" else F.col("doc_id") if c == "doc_id" else F.col("rest").getField(c).alias(c) for c in docs.columns
     ])
