@@ -82,8 +82,10 @@ class Encoder:
         return out
 
 
-#: One for each Python worker, which keeps its words from task to task.
-_encoder = cache(Encoder)
+@cache
+def _encoder(model: str) -> Encoder:
+    """One for each Python worker, which keeps its words from task to task."""
+    return Encoder(model)
 
 
 def pack(sizes: np.ndarray, capacity: int = CAPACITY, pair_cost: float = PAIR_COST) -> np.ndarray:
