@@ -175,7 +175,7 @@ def _ranked(table: pa.Table) -> pa.Table:
     several = count[np.searchsorted(q, a[firsts])] > 1
     code[firsts[several]] = OPEN
     cut = np.r_[0, np.cumsum(size)]
-    keep = [i for i in range(len(size)) if code[cut[i] : cut[i + 1]].any()]
+    keep = np.array([i for i in range(len(size)) if code[cut[i] : cut[i + 1]].any()], np.int64)
     return pa.table({
         "block": table.column("block").take(keep), "shard": table.column("shard").take(keep),
         "a": pa.array([code[cut[i] : cut[i + 1]].tobytes() for i in keep], pa.binary()), "b": pa.nulls(len(keep), pa.binary()),
