@@ -24,6 +24,15 @@ def dealt(docs: DataFrame) -> DataFrame:
     return docs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def computed_once(value: Column) -> Column:
+    """The value, as an expression that the optimizer neither repeats nor moves.
+
+    A filter on a later column would else be pushed below a costly step and
+    compute it for every element of another.  The condition is always true.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def number_array(values: list[int]) -> Column:
     """A constant ``array<bigint>`` column, as one literal whatever its length."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

@@ -147,7 +147,7 @@ def predicted(langs: list[str], table: np.ndarray):
         found = [names[:-1][order[: int((row > 0).sum())]].tolist() for row, order in zip(share, (-share).argsort(axis=1, kind="stable"))]
         return pd.DataFrame({"lang_pred": names[lang], "score": np.minimum(score, 1.0), "languages": found})
 
-    return predict
+    return predict.asNondeterministic()  # so that a filter on its result doesn't run it again
 
 
 def held_out(doc_id: Column) -> Column:

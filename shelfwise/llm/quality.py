@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import dealt, read_documents
+from shelfwise.llm.documents import computed_once, dealt, read_documents
 from shelfwise.llm.sketches import words
 from shelfwise.sources.tables import read_table
 
@@ -51,23 +51,23 @@ def basic_counts(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: _without(x, SPACES) > 0)
-    step = docs.withColumn("words", words(text)).withColumn("lines", lines)
+    step = docs.withColumn("words", computed_once(words(text))).withColumn("lines", lines)
     step = step.select(
         *docs.columns, "words", F.size("words").cast("long").alias("n_words"), _without(text, SPACES).cast("long").alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
     seen = F.col("windows")
-    step = step.withColumn("windows", _window_hashes(F.col("words")))
+    step = step.withColumn("windows", computed_once(_window_hashes(F.col("words"))))
     placed = F.sort_array(F.transform(seen, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    step = step.withColumn("windows", F.when(F.size(F.array_distinct(seen)) < F.size(seen), placed))  # else null: none repeats
+    step = step.withColumn("windows", computed_once(F.when(F.size(F.array_distinct(seen)) < F.size(seen), placed)))  # else null: none repeats
     same = lambda x, j: F.coalesce(F.get(seen, j)["hash"] == x["hash"], F.lit(False))
-    step = step.withColumn("windows", F.filter(seen, lambda x, j: same(x, j - 1) | same(x, j + 1)))
+    step = step.withColumn("windows", computed_once(F.filter(seen, lambda x, j: same(x, j - 1) | same(x, j + 1))))
     # Each window covers its words up to the start of the next.
     start = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
     add = lambda s, at: F.struct((s["n"] + F.least(F.lit(WINDOW), at - s["last"])).alias("n"), at.alias("last"))
     covered = F.aggregate(F.sort_array(F.transform(seen, lambda x: x["at"])), start, add, lambda s: s["n"])
-    step = step.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("windows")
+    step = step.withColumn("n_repeat_words", computed_once(F.coalesce(covered, F.lit(0)).cast("long"))).drop("windows")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return step.withColumn("base_failed", failed)
 
@@ -87,7 +87,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
     share = F.lit(TRUSTED_DOCS / max(1, ids.count()))
     ids = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < share).select("doc_id", F.lit(1).alias("good"))
-    parts = docs.join(F.broadcast(ids), "doc_id", "left").select("good", words(F.coalesce("text", F.lit(""))).alias("words"))
+    parts = docs.join(F.broadcast(ids), "doc_id", "left").select("good", computed_once(words(F.coalesce("text", F.lit("")))).alias("words"))
     w = F.col("words")
     places = F.when(F.size(w) > 0, F.sequence(F.lit(0), F.size(w) - 1))
     at = parts.select("good", "words", F.explode(F.flatten(F.transform(places, lambda i: F.array(_gram(w, i, 1), _gram(w, i, 2))))).alias("bucket"))
@@ -108,7 +108,7 @@ def rated(counts: DataFrame, ratios: Column, threshold: float = THRESHOLD) -> Da
     """
     w = F.col("words")
     total = F.aggregate(F.sequence(F.lit(0), F.size(w) - 1), F.lit(0.0), lambda s, i: s + ratios[_gram(w, i, 1)] + ratios[_gram(w, i, 2)])
-    scored = counts.withColumn("score", F.when(F.size(w) > 0, total / (2 * F.size(w))))
+    scored = counts.withColumn("score", computed_once(F.when(F.size(w) > 0, total / (2 * F.size(w)))))
     return scored.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.documents import computed_once
+
 SHINGLE_WORDS = 5
 #: Kept share of the hash range, as a power of two, and the fewest hashes kept of a text that has so many.
 FRACTION_BITS = 3
@@ -87,9 +89,9 @@ def with_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
 
     Each step is a projection of its own, so no array is computed twice.
     """
-    step = docs.withColumn(name, words(F.coalesce(F.col(text), F.lit(""))))
-    step = step.withColumn(name, F.array_distinct(shingle_hashes(F.col(name))))
-    return step.withColumn(name, smallest(F.col(name)))
+    step = docs.withColumn(name, computed_once(words(F.coalesce(F.col(text), F.lit("")))))
+    step = step.withColumn(name, computed_once(F.array_distinct(shingle_hashes(F.col(name)))))
+    return step.withColumn(name, computed_once(smallest(F.col(name))))
 
 
 def compare_edits(texts: DataFrame) -> DataFrame:
