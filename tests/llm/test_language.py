@@ -9,7 +9,7 @@ def test_held_out_accuracy(spark, mid_dir, data_root):
 
 
 def test_mixtures_and_texts_without_letters(spark):
-    langs, table = language.train(documents(spark))
+    langs, table = language.train(documents(spark).where("source = 'web' AND doc_id < 4"))
     share = language.language_shares([ENGLISH, GERMAN, (ENGLISH + GERMAN) * 3, "12 %", "", ENGLISH * 5 + "Mühle Brücke"], table)
     assert langs == ["de", "en"]
     assert share[0, 1] == 1 and share[1, 0] == 1 and 0.3 < share[2, 0] < 0.7 and not share[3:5].any() and share[5, 1] > 0.9

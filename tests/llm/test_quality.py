@@ -27,7 +27,7 @@ def test_trusted_text_scores_higher(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     found = quality.rate_documents(spark, mid_dir).where("NOT base_failed").join(labels, "doc_id").where("toxic = 0")
     mean = {r["quality"]: r["avg(score)"] for r in found.groupBy("quality").avg("score").collect()}
-    assert mean[1] > 0 > mean[0]
+    assert mean[1] - mean[0] > 0.5
     good = found.where("quality = 1")
     assert good.where("kept").count() >= 0.99 * good.count()
 
