@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import read_documents
+from shelfwise.llm.documents import computed_once, read_documents
 
 SPAN = 3
 #: A sentence ends with a stop and white space, or with its line.  It keeps the white space after it.
@@ -35,7 +35,7 @@ def remove_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
     null text gives null, a null doc_id comes before all others.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    parts = rows.select("doc_id", "row", F.transform(sentences(F.col("text")), lambda s: F.xxhash64(_normal(s))).alias("s"))
+    parts = rows.select("doc_id", "row", computed_once(F.transform(sentences(F.col("text")), lambda s: F.xxhash64(_normal(s)))).alias("s"))
     s = F.col("s")
     runs = F.transform(F.sequence(F.lit(0), F.size(s) - span), lambda i: F.xxhash64(*[s[i + k] for k in range(span)]))
     runs = parts.where(F.size(s) >= span).select("doc_id", "row", F.posexplode(runs).alias("at", "hash"))
