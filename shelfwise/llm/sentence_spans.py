@@ -14,7 +14,7 @@ from shelfwise.llm.documents import computed_once, read_documents
 
 SPAN = 3
 #: A sentence ends with a stop and white space, or with its line.  It keeps the white space after it.
-_BREAK = r"(?<=[.!?]\s{1,8}|\n\s{0,8})(?=\S)"
+_BREAK = r"(?<=\s)(?=\S)(?<=[.!?]\s{1,8}|\n\s{0,8})"
 
 
 def sentences(text: Column) -> Column:
