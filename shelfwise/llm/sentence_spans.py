@@ -41,13 +41,16 @@ def remove_repeated_sentences(docs: DataFrame, span: int = SPAN) -> DataFrame:
     runs = parts.where(F.size(s) >= span).select("doc_id", "row", F.posexplode(runs).alias("at", "hash"))
     here = F.struct("doc_id", "row", "at")
     first = runs.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").select("hash", "first")
-    late = runs.join(first, "hash").where(here != F.col("first")).groupBy("row").agg(F.collect_set("at").alias("late"))
-    late = late.select("row", F.array_distinct(F.flatten(F.transform("late", lambda i: F.sequence(i, i + span - 1)))).alias("gone"))
-    met = rows.join(late, "row", "left")
-    cut = F.filter(sentences(F.col("text")), lambda x, i: ~F.array_contains("gone", i))
-    return met.select(
-        "doc_id", F.size(sentences(F.col("text"))).alias("n_sentences"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(cut, "")).alias("text"),
+    late = runs.join(first, "hash").where(here != F.col("first")).groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("late"))
+    split = rows.join(late, "row", "left").select("doc_id", "text", "late", computed_once(sentences(F.col("text"))).alias("s"))
+    # What stays lies between the end of one late run and the start of the next.
+    ends = F.concat(F.array(F.lit(0)), F.transform("late", lambda at: at + span))
+    starts = F.concat("late", F.array(F.size(s)))
+    kept = F.flatten(F.zip_with(ends, starts, lambda end, start: F.slice(s, end + 1, F.greatest(start - end, F.lit(0)))))
+    cut = split.select("doc_id", "text", F.size(s).alias("n_sentences"), computed_once(kept).alias("kept"))
+    return cut.select(
+        "doc_id", "n_sentences", F.coalesce(F.col("n_sentences") - F.size("kept"), F.lit(0)).alias("n_removed"),
+        F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "")).alias("text"),
     )
 
 
