@@ -12,6 +12,9 @@ approximated with random Fourier features.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -41,6 +44,11 @@ INPUT_COLUMNS = (
 )
 MAX_DEPTH = 30
 SEED = 42
+TREES = 100
+# The regression forest is grown as this many smaller forests side by side.
+FOREST_PARTS = 10
+# Tree fits merge one table of split statistics per node and partition, so small partitions cost more than they gain.
+TREE_ROWS_PER_PARTITION = 50_000
 
 
 def encoder_stages(rows: DataFrame) -> list:
@@ -75,10 +83,6 @@ def regressor(name: str, n_train: int):
         return LinearRegression(labelCol=TARGET, solver="normal", regParam=0.0, elasticNetParam=0.0)
     if name == "Decision Tree":
         return DecisionTreeRegressor(labelCol=TARGET, maxDepth=MAX_DEPTH, maxBins=32, seed=SEED, cacheNodeIds=True)
-    if name == "Random Forest":
-        return RandomForestRegressor(labelCol=TARGET, numTrees=100, maxDepth=MAX_DEPTH, maxBins=32,
-                                     featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=SEED,
-                                     cacheNodeIds=True)
     if name == "Gradient Boosting":
         return GBTRegressor(labelCol=TARGET, maxIter=100, maxDepth=3, stepSize=0.1, lossType="squared",
                             maxBins=32, seed=SEED, cacheNodeIds=True)
@@ -93,7 +97,7 @@ def classifier(name: str, n_train: int):
         return DecisionTreeClassifier(labelCol=LABEL, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini", seed=SEED,
                                       cacheNodeIds=True)
     if name == "Random Forest Classifier":
-        return RandomForestClassifier(labelCol=LABEL, numTrees=100, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini",
+        return RandomForestClassifier(labelCol=LABEL, numTrees=TREES, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED, cacheNodeIds=True)
     if name == "Gradient Boosting Classifier":
         return GBTClassifier(labelCol=LABEL, maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic",
@@ -101,6 +105,28 @@ def classifier(name: str, n_train: int):
     raise ValueError(f"unknown classifier {name!r}")
 
 
+def fit_forest_regressor(train: DataFrame, prep: list) -> PipelineModel:
+    """A forest of ``TREES`` full-depth trees: forests of equal size with seeds of their own, and their mean.
+
+    Trees are independent, so the parts are fitted as concurrent jobs; each reads all training rows.
+    """
+    prep_model = PipelineModel(stages=prep)
+    points = prep_model.transform(train).select("features", TARGET).persist()
+
+    def grow(part: int):
+        return RandomForestRegressor(
+            labelCol=TARGET, predictionCol=f"forest_{part}", numTrees=TREES // FOREST_PARTS, maxDepth=MAX_DEPTH, maxBins=32,
+            featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=SEED + part, cacheNodeIds=True,
+        ).fit(points)
+
+    with ThreadPoolExecutor(max_workers=FOREST_PARTS) as pool:
+        forests = list(pool.map(grow, range(FOREST_PARTS)))
+    points.unpersist()
+    parts = [f"forest_{part}" for part in range(FOREST_PARTS)]
+    mean = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(parts)}), ({' + '.join(parts)}) / {FOREST_PARTS} AS prediction FROM __THIS__")
+    return PipelineModel(stages=[*prep, *forests, mean])
+
+
 def fit(name: str, train: DataFrame, encoders: list, n_train: int) -> PipelineModel:
     """Fit the named model on ``train`` (kept rows with raw inputs) behind the shared encoders."""
     prep = [*encoders, _assembler()]
@@ -112,6 +138,10 @@ def fit(name: str, train: DataFrame, encoders: list, n_train: int) -> PipelineMo
         base = PipelineModel(stages=prep).transform(train)
         prep_model = PipelineModel(stages=[*prep, *kernels.fourier_map(base, INPUT_COLUMNS, seed=SEED)])
         return kernels.fit_kernel_classifier(train, prep_model, LABEL, n_train)
+    if name not in ("Linear Regression", "Logistic Regression"):
+        train = train.coalesce(math.ceil(n_train / TREE_ROWS_PER_PARTITION) or 1)
+    if name == "Random Forest":
+        return fit_forest_regressor(train, prep)
     est = regressor(name, n_train) if name in REGRESSORS else classifier(name, n_train)
     return Pipeline(stages=[*prep, est]).fit(train)
 

@@ -58,11 +58,19 @@ def fit_and_score(rows: DataFrame, name: str, encoders: list | None = None):
     return model, score(model, test, name)
 
 
-def held_out_predictions(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Held-out predictions of one model with the test R^2 on every row."""
-    rows = prepared_rows(spark, folder)
-    _, scored = fit_and_score(rows, name)
-    scored = scored.persist()
+def held_out_predictions(spark: SparkSession, folder: str, name: str, out: str | None = None) -> DataFrame:
+    """Held-out predictions of one model with the test R^2 on every row.
+
+    The fitted pipeline, encoders included, is saved as ``model`` in ``out``, by
+    default a fresh folder under the shared checkpoint folder, and the scores beside it.
+    """
+    out = out or run_dir(spark, "fitted_model")
+    rows = prepared_rows(spark, folder, out)
+    model, scored = fit_and_score(rows, name)
+    model.write().overwrite().save(f"{out}/model")
+    scored.write.mode("overwrite").parquet(f"{out}/scores")
+    rows.unpersist()
+    scored = spark.read.parquet(f"{out}/scores")
     r2 = r_squared(scored).select("r2")
     return scored.crossJoin(F.broadcast(r2)).select("record_id", "label", "prediction", "r2")
 
@@ -166,12 +174,7 @@ def model_training(spark: SparkSession, folder: str, bundle_dir: str | None = No
     both, fitted = _compare(spark, rows, models.REGRESSORS + models.CLASSIFIERS)
     reg = both.where(F.col("model").isin(*models.REGRESSORS))
     clf = both.where(F.col("model").isin(*models.CLASSIFIERS))
-    reg_fitted = clf_fitted = fitted
-    reg_model, reg_scores = reg_fitted[SAVED_REGRESSOR]
-    clf_model, clf_scores = clf_fitted[SAVED_CLASSIFIER]
-    bundles.save_bundle(out, reg_model, clf_model)
-    holdout = holdout_scores(rows, reg_model, clf_model)
-    bundles.save_holdout(out, holdout)
+    save_pair(out, rows, fitted)
     board = reg.select("model", F.col("r2").alias("regression_r2")).join(
         clf.select("model", F.col("r2").alias("classification_r2")), "model", "full_outer"
     )
@@ -180,12 +183,26 @@ def model_training(spark: SparkSession, folder: str, bundle_dir: str | None = No
     return spark.read.parquet(f"{out}/leaderboard")
 
 
-def holdout_scores(rows: DataFrame, regressor, classifier) -> DataFrame:
-    """Regressor and classifier predictions of every distinct test record (copies score alike)."""
+def save_pair(out: str, rows: DataFrame, fitted: dict) -> None:
+    """Save the dashboard's regressor and classifier with their scores of the held-out rows."""
+    regressor, classifier = fitted[SAVED_REGRESSOR][0], fitted[SAVED_CLASSIFIER][0]
+    bundles.save_bundle(out, regressor, classifier)
     test = rows.where(F.col("is_test")).dropDuplicates(["record_id"])
-    reg = regressor.transform(test).select("record_id", F.col("prediction").alias("reg_before"))
-    clf = classifier.transform(test).select("record_id", F.col("prediction").alias("clf_before"))
-    return reg.join(clf, "record_id")
+    bundles.save_holdout(out, both_scores(test, regressor, classifier, "before"))
+
+
+def train_saved_pair(spark: SparkSession, folder: str, bundle_dir: str) -> None:
+    """Fit and save only the two models that the dashboard scores with."""
+    rows = prepared_rows(spark, folder, bundle_dir)
+    _, fitted = _compare(spark, rows, (SAVED_REGRESSOR, SAVED_CLASSIFIER))
+    save_pair(bundle_dir, rows, fitted)
+    rows.unpersist()
+
+
+def both_scores(rows: DataFrame, regressor, classifier, when: str) -> DataFrame:
+    """``record_id, reg_<when>, clf_<when>``: the classifier runs on the rows that the regressor has scored."""
+    scored = regressor.transform(rows).select(*rows.columns, F.col("prediction").alias(f"reg_{when}"))
+    return classifier.transform(scored).select("record_id", f"reg_{when}", F.col("prediction").alias(f"clf_{when}"))
 
 
 def saved_model_reload(spark: SparkSession, folder: str, bundle_dir: str) -> DataFrame:
@@ -199,9 +216,5 @@ def saved_model_reload(spark: SparkSession, folder: str, bundle_dir: str) -> Dat
     classifier = bundles.load_role(spark, bundle_dir, "classifier")
     before = bundles.load_holdout(spark, bundle_dir)
     test = model_rows(read_table(spark, folder, SALES)).where(F.col("is_test"))
-    keyed = test.withColumn("_row", F.monotonically_increasing_id())
-    reg = regressor.transform(keyed).select("_row", "record_id", F.col("prediction").alias("reg_after"))
-    clf = classifier.transform(keyed).select("_row", F.col("prediction").alias("clf_after"))
-    return reg.join(clf, "_row").join(before, "record_id", "left").select(
-        "record_id", "reg_before", "reg_after", "clf_before", "clf_after"
-    )
+    after = both_scores(test, regressor, classifier, "after")
+    return after.join(before, "record_id", "left").select("record_id", "reg_before", "reg_after", "clf_before", "clf_after")

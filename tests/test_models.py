@@ -3,12 +3,14 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfwise.ml import models
 from shelfwise.ml.bundle import ModelNotFoundError, load_role, save_bundle
 from shelfwise.ml.evaluation import r_squared
 from shelfwise.ml.features import is_test, with_label
+from shelfwise.plans import training
 
 GRID = 40
 
@@ -55,6 +57,26 @@ def test_nonlinear_signal_needs_trees_or_kernels(spark):
     assert linear < 0.2 and tree > 0.9 and kernel > 0.8
 
 
+def test_forest_finds_planted_signal_and_reloads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "TREES", 9)
+    monkeypatch.setattr(models, "FOREST_PARTS", 3)
+    rows = _rows(spark, lambda a, b: 10 + a * a + b * b).persist()
+    model, r2 = _fit_score(rows, "Random Forest")
+    assert r2 > 0.9
+    model.save(str(tmp_path / "forest"))
+    again = PipelineModel.load(str(tmp_path / "forest"))
+    before, after = (sorted(m.transform(rows).select("record_id", "prediction").collect()) for m in (model, again))
+    assert before == after
+
+
+def test_saved_pair_scores_as_before(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "SAVED_REGRESSOR", "Linear Regression")
+    monkeypatch.setattr(training, "SAVED_CLASSIFIER", "Logistic Regression")
+    training.train_saved_pair(spark, small_dir, str(tmp_path))
+    rows = training.saved_model_reload(spark, small_dir, str(tmp_path)).collect()
+    assert rows and all(r["reg_before"] == r["reg_after"] and r["clf_before"] == r["clf_after"] for r in rows)
+
+
 def test_r_squared_binary_and_constant(spark):
     df = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
     assert r_squared(df).first()["r2"] == pytest.approx(0.0)
