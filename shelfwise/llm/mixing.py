@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import read_documents
@@ -54,27 +54,28 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
 
     A target table has ``value`` and ``share``; a value that it lacks gets
     nothing.  Targets that no mixture of the cells can meet are approached until
-    ``max_rounds``.  Cells stay distributed; a round's largest deviation is all
-    that reaches the driver.
+    ``max_rounds``.  Cells stay distributed; a round's largest deviation, taken
+    as each marginal is fitted, is all that reaches the driver.
     """
     ensure_checkpoint_dir(cells.sparkSession)
-    now = cells.withColumn("scale", F.lit(1.0))
+    everything = cells.agg(F.sum("tokens").cast("double").alias("_total"))
+    now = cells.crossJoin(F.broadcast(everything)).withColumn("scale", F.lit(1.0))
     for name, shares in targets.items():
         wanted = shares.select(F.col("value").alias("_value"), F.col("share").alias(f"_{name}"))
         now = now.join(wanted, now[name].eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{name}"])
     now = now.checkpoint()
-    total = now.agg(F.sum("tokens")).first()[0]
-    mass = F.sum(F.col("tokens") * F.col("scale"))
-    for _ in range(max_rounds if total else 0):
+    kept = now.columns
+    for _ in range(max_rounds):
         for name in targets:
-            factor = now.groupBy(F.col(name).alias("_value")).agg((F.first(f"_{name}") * F.lit(float(total)) / F.nullif(mass, F.lit(0.0))).alias("_factor"))
-            now = now.join(factor, now[name].eqNullSafe(F.col("_value"))).withColumn("scale", F.col("scale") * F.coalesce("_factor", F.lit(0.0)))
-            now = now.drop("_value", "_factor")
+            share = F.sum(F.col("tokens") * F.col("scale")).over(Window.partitionBy(name)) / F.col("_total")
+            now = now.withColumn("_share", share).withColumn(f"_off_{name}", F.abs(F.col("_share") - F.col(f"_{name}")))
+            now = now.withColumn("scale", F.coalesce(F.col("scale") * F.col(f"_{name}") / F.nullif("_share", F.lit(0.0)), F.lit(0.0)))
         now = now.checkpoint()
-        off = [now.groupBy(name).agg(F.abs(mass / F.lit(float(total)) - F.first(f"_{name}")).alias("off")).select("off") for name in targets]
-        if reduce(DataFrame.union, off).agg(F.max("off")).first()[0] <= tolerance:
+        off = now.agg(*[F.max(f"_off_{name}") for name in targets]).first()
+        now = now.select(*kept)
+        if max(value or 0.0 for value in off) <= tolerance:
             break
-    return now.drop(*[f"_{name}" for name in targets])
+    return now.drop("_total", *[f"_{name}" for name in targets])
 
 
 def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
