@@ -11,6 +11,7 @@ the lineage.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from shelfwise.ml.features import LABEL, TARGET, model_rows
 from shelfwise.operators import distributions as dist
 from shelfwise.operators import profiling as prof
 from shelfwise.operators.parallelism import spread
+from shelfwise.plans import profiles
 from shelfwise.plans.profiles import SUMMARY_COLUMNS
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import SALES, read_table
@@ -160,6 +162,30 @@ def write_profile(spark: SparkSession, folder: str, out: str) -> None:
     dist.equal_width_histogram(logs, "log_amount", 50).write.mode("overwrite").parquet(f"{out}/log_amount_histogram")
 
 
+def model_training_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The training job's look at the data as one table: ``section, item, measure, value, text_value``.
+
+    Items are column names, or the numbers of histogram bins from the lowest.
+    """
+    def long(section: str, table: DataFrame, item, texts: tuple = ()) -> DataFrame:
+        measures = [c for c in table.columns if c != "column_name"]
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("measure"), F.lit(None).cast("double").alias("value") if c in texts else F.col(c).cast("double").alias("value"),
+                     F.col(c).alias("text_value") if c in texts else F.lit(None).cast("string").alias("text_value"))
+            for c in measures
+        ])
+        return table.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(cells))
+
+    name = F.col("column_name")
+    parts = [
+        long("table_profile", profiles.table_profile(spark, folder), name, ("dtype",)),
+        long("numeric_summary", profiles.numeric_summary(spark, folder), name),
+        long("sales_histogram", profiles.sales_histogram(spark, folder), F.col("bin")).where("measure != 'bin'"),
+        long("log_sales_histogram", profiles.log_sales_histogram(spark, folder), F.col("bin")).where("measure != 'bin'"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def model_training(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
     """Profile, fit all ten models on one split, report the leaderboard and save the chosen pair.
 
@@ -194,11 +220,20 @@ def save_pair(out: str, rows: DataFrame, fitted: dict) -> None:
 def train_saved_pair(spark: SparkSession, folder: str, bundle_dir: str) -> None:
     """Fit and save only the two models that the dashboard scores with."""
     rows = prepared_rows(spark, folder, bundle_dir)
-    _, fitted = _compare(spark, rows, (SAVED_REGRESSOR, SAVED_CLASSIFIER))
+    # One after the other: the many short jobs of boosting would queue behind the forest's long ones.
+    _, fitted = _compare(spark, rows, (SAVED_CLASSIFIER, SAVED_REGRESSOR), parallelism=1)
     save_pair(bundle_dir, rows, fitted)
     rows.unpersist()
 
 
+def train_saved_regressor(spark: SparkSession, folder: str, bundle_dir: str) -> None:
+    """Fit and save only the regressor, all that a forecast needs."""
+    rows = prepared_rows(spark, folder, bundle_dir)
+    model, _ = fit_and_score(rows, SAVED_REGRESSOR)
+    bundles.save_role(bundle_dir, "regressor", model)
+    rows.unpersist()
+
+
 def both_scores(rows: DataFrame, regressor, classifier, when: str) -> DataFrame:
     """``record_id, reg_<when>, clf_<when>``: the classifier runs on the rows that the regressor has scored."""
     scored = regressor.transform(rows).select(*rows.columns, F.col("prediction").alias(f"reg_{when}"))

@@ -1,7 +1,12 @@
 import csv
 import os
 
+import pytest
+
+from shelfwise.plans.sales import sales_by_store
+from shelfwise.sources.csv_folder import load_sales_folder
 from shelfwise.sources.csv_lines import OUTPUT_COLUMNS, parse_csv_lines
+from shelfwise.sources.tables import read_table
 
 LINES = "line_id long, file_name string, line_no int, line string"
 
@@ -27,9 +32,10 @@ def test_quoting_headers_and_quarantine(spark):
         (9, "a.csv", 9, '08-01-2021,1,1.5,Bakery,Bread,A,yes'),
         (10, "b.csv", 1, "Store,Weekly_Sales,Date,Type,IsHoliday,Product_Category,MarkDown"),
         (11, "b.csv", 2, "3,-2.25,junk,C,False,Dairy,7"),
+        (12, "c.csv", 2, "3,-2.25,junk,C,False,Dairy,7"),
     ]
     rows, rejected = _parse(spark, lines)
-    assert rejected == {4: "blank", 5: "header", 6: "field_count", 7: "bad_store", 8: "bad_number", 9: "bad_holiday"}
+    assert rejected == {4: "blank", 5: "header", 6: "field_count", 7: "bad_store", 8: "bad_number", 9: "bad_holiday", 12: "no_header"}
     assert rows[2]["category"] == "Toys, Games & Hobbies" and rows[2]["product"] == 'Candles 27"'
     assert rows[2]["is_holiday"] is True and rows[2]["amount"] == 10.5 and rows[2]["store"] == 1
     assert rows[3]["amount"] is None and rows[3]["product"] == " padded " and rows[3]["is_holiday"] is False
@@ -75,3 +81,26 @@ def test_every_line_is_a_row_a_header_or_quarantined(spark, mid_dir, tmp_path):
     assert rows.join(rejected, "line_id").count() == 0
     assert {r["reason"] for r in rejected.select("reason").distinct().collect()} <= {
         "blank", "header", "field_count", "bad_store", "bad_number", "bad_holiday"}
+
+
+def test_folder_of_files_becomes_a_sales_table(spark, tmp_path):
+    # Made-up export files for the test; the long one is read in several blocks.
+    folder = tmp_path / "in coming+100%"
+    (folder / "x").mkdir(parents=True)
+    (folder / "x" / "b 1+2%.csv").write_text("Store,Product_Name\n" + "".join(f"{i},p{i}\n" for i in range(2, 20_002)), newline="")
+    (folder / "a.csv").write_text("Product_Name,Store\r\nold\rname,7\r\n\nBread,x\n", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = load_sales_folder(spark, str(folder), str(tmp_path / "out")).collect()
+        again = load_sales_folder(spark, str(folder), str(tmp_path / "again"))
+        assert {(r["record_id"], r["product"]) for r in rows} == {(r["record_id"], r["product"]) for r in again.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r["file_name"], r["line_no"], r["store"], r["product"]) for r in rows}
+    assert got == {("x/b 1+2%.csv", i, i, f"p{i}") for i in range(2, 20_002)} | {("a.csv", 2, 7, "old\rname")}
+    assert len({r["record_id"] for r in rows}) == len(rows) and all(r["loaded_at"] for r in rows)
+    rejected = read_table(spark, str(tmp_path / "out"), "quarantine").collect()
+    assert {(r["file_name"], r["line_no"], r["reason"]) for r in rejected} == {("a.csv", 3, "blank"), ("a.csv", 4, "bad_store")}
+    assert sales_by_store(spark, str(tmp_path / "out")).count() == 20_000
+    with pytest.raises(FileNotFoundError):
+        load_sales_folder(spark, str(tmp_path / "none"), str(tmp_path / "out2"))
