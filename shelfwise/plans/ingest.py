@@ -10,7 +10,7 @@ from shelfwise.sources.tables import CSV_LINES, read_table
 
 
 def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Parse ``sales_csv_lines`` of ``folder``; write ``rows`` and ``quarantine`` tables; return the rows.
+    """Parse ``sales_csv_lines`` of ``folder``; write accepted and rejected lines; return the rows.
 
     A missing input table raises ``FileNotFoundError``.  ``out_dir`` defaults
     to a fresh folder under the shared checkpoint folder.
@@ -24,8 +24,8 @@ def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
 def sales_csv_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The landed lines the ingest rejects: ``line_id, file_name, line_no, reason, line``.
 
-    Reasons are ``blank``, ``header`` (a repeated header line), ``field_count``,
-    ``bad_store``, ``bad_number`` and ``bad_holiday``; line 1 of each file is its
+    Reasons are ``blank``, ``no_header`` (a file without line 1), ``header`` (a
+    repeated header line), ``field_count``, ``bad_store``, ``bad_number`` and ``bad_holiday``; line 1 of each file is its
     header and is neither a row nor quarantined.
     """
     lines = read_table(spark, folder, CSV_LINES)
