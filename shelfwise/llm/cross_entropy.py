@@ -98,6 +98,7 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     over the tokens; a null text or one without words has none and scores 0.
     """
     good = target.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("target", F.lit(True))
+    good = good.hint("merge")  # labels grow with the documents, so they are never broadcast
     texts = docs.select("doc_id", word_ids(F.col("text")).alias("ids"))
     counts = count(texts.join(good, "doc_id", "left").select("ids", F.coalesce("target", F.lit(False)).alias("target")))
     shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
