@@ -1,18 +1,24 @@
 """Scoring text by cross-entropy difference: is it more like a target than like the whole corpus?
 
 Two bigram models of words are alike in all but what they are counted on: the
-target's documents, and every document.  They share one vocabulary, words hashed
-to a fixed number of ids.  A document's score is its mean loss a token under the
-target model less that under the background model; the lower, the closer to the
-target.
+target's documents, and every document.  They share one vocabulary, all words of
+the corpus.  A document's score is its mean loss a token under the target model
+less that under the background model; the lower, the closer to the target.
+
+Vocabulary and pairs grow with the corpus, so no task holds all counts.
+Documents are dealt into blocks.  Each block sends the distinct keys of its words
+and pairs, with their counts in it, to the slices that the key range is cut into.
+A slice adds up what all blocks have sent and answers each with the sums, in the
+order of its keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,75 +26,95 @@ from shelfwise.llm.documents import read_documents
 from shelfwise.llm.sketches import words
 from shelfwise.sources.tables import read_table
 
-#: Ids of words, and buckets of word pairs.
-VOCABULARY = 1 << 18
-PAIRS = 1 << 20
+#: Text in a block, about: a task holds one with all its keys.  There are as many slices as blocks.
+BLOCK_BYTES = 1 << 22
 #: Weight of a pair's own frequency against that of its second word.
 PAIR_WEIGHT = 0.5
 SMOOTHING = 0.5
-#: The counts are summed in so many slices, each by one task.
-SLICES = 16
+#: What a document's first word follows.  Keys of words are even, all others odd.
+START = np.uint64(1)
 
 
-def word_ids(text: Column) -> Column:
-    """The vocabulary ids of a text's words, in lower case."""
-    return F.transform(words(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.pmod(F.xxhash64(w), F.lit(VOCABULARY)).cast("int"))
+def word_keys(text: Column) -> Column:
+    """A 64-bit key for each of a text's words, in lower case."""
+    return F.transform(words(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.xxhash64(w))
 
 
-def _tokens(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids of a batch, the row of each, and the bucket of each with the id before it; a row's first follows id 0."""
-    size = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each word in a block, all distinct keys in order, and where in them each word, the one before it and their pair are."""
+    lists = column.combine_chunks()
+    size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    word = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) & ~START
     row = np.repeat(np.arange(len(size)), size)
-    before = np.r_[0, ids[:-1]][: len(ids)]
-    before[np.diff(row, prepend=-1) != 0] = 0
-    mixed = (before * VOCABULARY + ids).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ids, row, np.column_stack([before, (mixed >> np.uint64(64 - PAIRS.bit_length() + 1)).astype(np.int64)])
-
+    first = np.diff(row, prepend=-1) != 0
+    before = np.where(first, START, np.roll(word, 1))
+    pair = (before * np.uint64(0x9E3779B97F4A7C15) + word) * np.uint64(0xD6E8FEB86659FD93) | START
+    keys, at = np.unique(np.concatenate([[START], word, pair]), return_inverse=True)
+    _, word_at, pair_at = np.split(at, [1, 1 + len(word)])
+    return row, keys, np.stack([word_at, np.where(first, at[0], np.roll(word_at, 1)), pair_at])
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes, all lowest bytes first: most counts are small, and so the rest compresses to nothing."""
+    return np.ascontiguousarray(counts, np.int64).reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """Two rows of counts: in the target, and in everything."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).reshape(2, -1)
+
+
+def _counted(texts: pa.Table, target: pa.Table, slices: int) -> pa.Table:
+    """A block's keys and their counts, a row for each slice that has any.  A side without rows comes without columns."""
+    kind = pa.schema({"block": pa.int64(), "slice": pa.int64(), "keys": pa.binary(), "n": pa.binary()})
+    if not texts.num_rows or not pc.any(pc.greater(pc.list_value_length(texts["keys"]), 0)).as_py():
+        return kind.empty_table()
+    row, keys, (word, before, pair) = _tokens(texts["keys"])
+    labelled = target["good"].combine_chunks() if target.num_rows else pa.array([], pa.int64())
+    good = pc.is_in(texts["doc_id"], value_set=labelled).to_numpy()
+    starts = before[np.diff(row, prepend=-1) != 0]
+    used, good = np.concatenate([word, pair, starts]), np.concatenate([good[row], good[row], good[np.unique(row)]])
+    counts = np.stack([np.bincount(used[good], minlength=len(keys)), np.bincount(used, minlength=len(keys))])
+    owner = (keys >> np.uint64(32)).astype(np.int64) * slices >> 32
+    there, cuts = np.unique(owner, return_index=True)
+    parts = zip(there.tolist(), np.split(keys, cuts[1:]), np.split(counts, cuts[1:], axis=1))
+    block = texts["block"][0].as_py()
+    return pa.Table.from_pylist([{"block": block, "slice": at, "keys": k.tobytes(), "n": _packed(n)} for at, k, n in parts], kind)
+
+
+def _added(sent: pa.Table) -> pa.Table:
+    """Answers to all blocks that sent keys to a slice; the first also has the slice's number of words and their counts."""
+    held = [np.frombuffer(k.as_buffer(), np.uint64) for k in sent["keys"]]
+    keys, at = np.unique(np.concatenate(held), return_inverse=True)
+    sums = np.zeros((2, len(keys)), np.int64)
+    parts = np.split(at, np.cumsum([len(k) for k in held])[:-1])
+    for part, n in zip(parts, sent["n"]):
+        sums[:, part] += _unpacked(n.as_buffer())  # a block sends each key once
+    word = keys & START == 0
+    whole = np.zeros((3, len(parts)), np.int64)
+    whole[:, 0] = word.sum(), *sums[:, word].sum(axis=1)
+    return pa.table({"block": sent["block"], "slice": sent["slice"], "n": pa.array([_packed(sums[:, p]) for p in parts], pa.binary()), **dict(zip(("words", "in_target", "in_all"), map(pa.array, whole)))})
+
+
+def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, tokens: int, vocabulary: int) -> np.ndarray:
+    """Each token's loss in nats, from the model's counts of the word, of the one before it and of the two as a pair."""
+    alone = (word + SMOOTHING) / (tokens + SMOOTHING * vocabulary)
+    together = pair / np.maximum(before, 1)
+    return -np.log(np.where(before > 0, PAIR_WEIGHT * together, 0) + np.where(before > 0, 1 - PAIR_WEIGHT, 1) * alone)
 
-def count(texts: DataFrame) -> np.ndarray:
-    """Counts of words, then of pairs, in all of ``texts`` (ids, target): a row for the target and one for everything.
 
-    Each task sums its own texts; a fixed number of sums is all that the
-    driver gets.
-    """
-    width = VOCABULARY + PAIRS
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, width), np.int64)
-        for batch in batches:
-            ids, row, near = _tokens(batch.column(0))
-            both = np.concatenate([ids, VOCABULARY + near[:, 1]])
-            target = np.tile(batch.column(1).to_numpy(zero_copy_only=False).astype(bool)[row], 2)
-            held[0] += np.bincount(both[target], minlength=width)
-            held[1] += np.bincount(both, minlength=width)
-        if held.any():
-            part = np.split(held, SLICES, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([np.ascontiguousarray(p).tobytes() for p in part], pa.binary())], ["slice", "n"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, n in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(n.as_buffer(), np.int64)
-                total[k] = total[k] + part if k in total else part
-        for k, n in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([n.tobytes()], pa.binary())], ["slice", "n"])
-
-    kind = "slice int, n binary"
-    found = {r["slice"]: r["n"] for r in texts.mapInArrow(sums, kind).repartition(SLICES, "slice").mapInArrow(add, kind).collect()}
-    if not found:
-        return np.zeros((2, width), np.int64)
-    return np.concatenate([np.frombuffer(found[k], np.int64).reshape(2, -1) for k in range(SLICES)], axis=1)
-
-
-def losses(counts: np.ndarray, ids: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """Each token's loss in nats under the model with these counts of words and pairs."""
-    single, pair = counts[:VOCABULARY], counts[VOCABULARY:]
-    alone = (single[ids] + SMOOTHING) / (single.sum() + SMOOTHING * VOCABULARY)
-    before = np.maximum(single[near[:, 0]], pair[near[:, 1]])  # buckets can hold several pairs
-    together = pair[near[:, 1]] / np.maximum(before, 1)
-    return -np.log(np.where(before > 0, PAIR_WEIGHT * together, 0) + np.where(before > 0, 1 - PAIR_WEIGHT, 1) * alone)
+def _rated(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The scores of a block's documents."""
+    row, _, at = _tokens(texts["keys"])
+    n = np.bincount(row, minlength=texts.num_rows)
+    mean = np.zeros((2, texts.num_rows))
+    if len(row):
+        answers = answers.sort_by("slice")
+        counts = np.concatenate([_unpacked(a.as_buffer()) for a in answers["n"]], axis=1)
+        for k, tokens in enumerate(("in_target", "in_all")):
+            loss = losses(*counts[k][at], answers[tokens][0].as_py(), answers["words"][0].as_py())
+            mean[k] = np.bincount(row, loss, texts.num_rows) / np.maximum(n, 1)
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": n, "target_loss": mean[0], "background_loss": mean[1], "score": mean[0] - mean[1]})
 
 
 def score(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -97,22 +123,21 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``target`` holds the doc_ids of the documents to be like.  Means are taken
     over the tokens; a null text or one without words has none and scores 0.
     """
-    good = target.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("target", F.lit(True))
-    good = good.hint("merge")  # labels grow with the documents, so they are never broadcast
-    texts = docs.select("doc_id", word_ids(F.col("text")).alias("ids"))
-    counts = count(texts.join(good, "doc_id", "left").select("ids", F.coalesce("target", F.lit(False)).alias("target")))
-    shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                ids, row, near = _tokens(batch.column(1))
-                n = np.bincount(row, minlength=batch.num_rows)
-                mean = [np.bincount(row, losses(c, ids, near), batch.num_rows) / np.maximum(n, 1) for c in shared.value]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, *mean, mean[0] - mean[1]))], ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    return texts.mapInArrow(rate, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = math.ceil(size / BLOCK_BYTES) or 1
+    block = lambda value: F.pmod(F.xxhash64(value), F.lit(blocks)).alias("block")
+    texts = docs.select(block(F.coalesce(F.col("doc_id"), F.xxhash64("text"))), "doc_id", "text").repartition("block")  # moved once, read twice
+    texts = texts.select("block", "doc_id", word_keys(F.col("text")).alias("keys")).groupBy("block")
+    good = target.where(F.col("doc_id").isNotNull()).select(block(F.col("doc_id")), F.col("doc_id").cast("long").alias("good")).groupBy("block")
+
+    def count(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _counted(left, right, blocks)
+
+    sent = texts.cogroup(good).applyInArrow(count, "block long, slice long, keys binary, n binary")
+    answers = sent.groupBy("slice").applyInArrow(_added, "block long, slice long, n binary, words long, in_target long, in_all long")
+    whole = answers.agg(*[F.sum(c).alias(c) for c in ("words", "in_target", "in_all")])
+    answers = answers.select("block", "slice", "n").crossJoin(F.broadcast(whole)).groupBy("block")
+    return texts.cogroup(answers).applyInArrow(_rated, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
 
 
 def likeness_to_trusted(spark: SparkSession, folder: str) -> DataFrame:

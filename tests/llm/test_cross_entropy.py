@@ -1,3 +1,8 @@
+import math
+from collections import Counter
+
+import pytest
+
 from shelfwise.llm import cross_entropy
 from tests.llm.rows import documents
 
@@ -20,3 +25,26 @@ def test_odd_rows(spark):
     docs = documents(spark)
     assert cross_entropy.score(docs, docs).count() == docs.count()
     assert cross_entropy.score(docs.where("false"), docs).collect() == []
+
+
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
+    """Against plain counting, with more words and pairs than a table of 2^18 and 2^20 slots could tell apart."""
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 1 << 20)
+    texts = {i: " ".join(f"w{(i * 7919 + j * j) % 600_000}" for j in range(1500)) for i in range(1000)}  # made up for the test
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    out = {r["doc_id"]: r for r in cross_entropy.score(docs, docs.where("doc_id % 3 = 0")).collect()}
+    vocabulary = len({w for t in texts.values() for w in t.split()})
+    assert len(out) == len(texts) and vocabulary > 1 << 18
+    for name, part in (("target_loss", [t for i, t in texts.items() if i % 3 == 0]), ("background_loss", list(texts.values()))):
+        single, pairs = Counter(), Counter()
+        for text in part:
+            found = text.split()
+            single.update([None, *found])
+            pairs.update(zip([None, *found], found))
+        tokens = single.total() - single[None]
+        for i in (0, 1, 500, 999):
+            found, loss = texts[i].split(), 0.0
+            for before, word in zip([None, *found], found):
+                alone = (single[word] + 0.5) / (tokens + 0.5 * vocabulary)
+                loss -= math.log(0.5 * pairs[before, word] / single[before] + 0.5 * alone if single[before] else alone)
+            assert out[i][name] == pytest.approx(loss / len(found))
