@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import mixing
-from tests.llm.rows import documents
+from tests.llm.rows import documents, row
 
 
 def test_raked_sums_meet_all_targets(spark):
@@ -27,3 +27,15 @@ def test_values_without_a_target_get_nothing(spark):
 def test_sample_has_the_expected_share(spark, mid_dir):
     out = mixing.mixture_sample(spark, mid_dir).agg(F.sum("probability"), F.sum(F.col("sampled").cast("int"))).first()
     assert abs(out[0] - out[1]) < 4 * out[0] ** 0.5
+
+
+def test_a_tiny_cell_does_not_shrink_the_sample(spark):
+    """Made-up texts: one more document, of a new source and language, leaves the others' chances as they are."""
+    rows = [row(i, "some words " * (5 + i % 7), "en" if i % 3 else "de", "web" if i % 5 else "books") for i in range(2000)]
+    kept = []
+    for more in ([], [row(9999, "one", "xx", "new")]):
+        out = {r["doc"]["doc_id"]: r for r in mixing.mix(documents(spark, rows + more)).collect()}
+        tokens = sum(out[i]["tokens"] for i in range(2000))
+        kept.append(sum(out[i]["tokens"] * out[i]["probability"] for i in range(2000)) / tokens)
+    assert kept == pytest.approx([mixing.SAMPLE_SHARE] * 2, abs=0.01)
+    assert out[9999]["probability"] == pytest.approx(1.0, abs=0.01)
