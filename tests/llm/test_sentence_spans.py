@@ -20,3 +20,15 @@ def test_odd_rows(spark):
     out = {(r["doc_id"], r["text"]) for r in remove_repeated_sentences(documents(spark)).collect()}
     assert len(out) == 12 and remove_repeated_sentences(documents(spark, [])).collect() == []
     assert (2, "") in out or any(i == 2 for i, _ in out)
+
+
+def test_short_copies_go(spark):
+    assert _texts(spark, [(1, "Only one line"), (2, "Only one line"), (3, "Two. Here."), (4, "Two. Here."), (5, " "), (6, " ")]) == {
+        1: "Only one line", 2: "", 3: "Two. Here.", 4: "", 5: " ", 6: " "}
+
+
+def test_passages_with_cut_edges_go(spark):
+    """Made-up texts: only two sentences of the passage are whole in both."""
+    passage = "the mill was old. Nobody in the village knew who had built it. The children went there every evening. It was"
+    out = _texts(spark, [(1, f"They say {passage} quiet."), (2, f"Long ago {passage} loud.")])
+    assert out == {1: f"They say {passage} quiet.", 2: "Long ago the mill was old. It was loud."}
