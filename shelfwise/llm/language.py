@@ -24,7 +24,6 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 #: Labelled documents of a language that its model is counted on, at most about so many, picked by hash.
 TRAINING_DOCS = 5000
-MAX_LANGUAGES = 3
 #: Log-likelihood that another language must add, and the same for each log of the number of words.
 PENALTY = (6.0, 2.0)
 #: A word counts as at least this likely beside its best language, so one odd word decides nothing.
@@ -107,7 +106,7 @@ def _mixture(likely: np.ndarray, doc: np.ndarray, first: np.ndarray, share: np.n
     return share, np.add.reduceat(np.log(total[:, 0]), first)
 
 
-def language_shares(texts: list[str], table: np.ndarray, max_languages: int = MAX_LANGUAGES) -> np.ndarray:
+def language_shares(texts: list[str], table: np.ndarray) -> np.ndarray:
     """Each text's proportions of the chosen languages; a text without letters has none."""
     out = np.zeros((len(texts), table.shape[1]))
     grams, starts, text = word_grams(texts)
@@ -122,7 +121,7 @@ def language_shares(texts: list[str], table: np.ndarray, max_languages: int = MA
     cost = PENALTY[0] + PENALTY[1] * np.log(np.diff(np.r_[first, len(doc)]))
     every, _ = _mixture(likely, doc, first, np.full_like(best, 1 / table.shape[1]))
     rank = (-every).argsort(axis=1, kind="stable").argsort(axis=1)
-    for k in range(2, min(max_languages, table.shape[1]) + 1):
+    for k in range(2, table.shape[1] + 1):
         share, fit = _mixture(likely, doc, first, (rank < k) / k)
         better = fit - (k - 1) * cost > value
         best[better], value[better] = share[better], (fit - (k - 1) * cost)[better]

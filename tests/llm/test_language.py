@@ -1,3 +1,5 @@
+import numpy as np
+
 from shelfwise.llm import language
 from tests.llm.rows import ENGLISH, GERMAN, documents
 
@@ -20,3 +22,13 @@ def test_nothing_learned(spark):
     langs, table = language.train(docs)
     assert langs == [] and {r[0]["lang_pred"] for r in docs.select(language.predicted(langs, table)("text")).collect()} == {"und"}
     assert language.keep_identified(docs).count() == 8
+
+
+def test_all_languages_of_a_text_are_found():
+    """Made-up texts in four languages, and one that holds all of them."""
+    french = "La rivière passe devant le vieux moulin et les enfants la regardent depuis le pont. Ils reviennent chaque soir avec du pain pour les canards. "
+    spanish = "El río pasa junto al viejo molino y los niños lo miran desde el puente. Vuelven cada tarde con pan para los patos. "
+    texts = [ENGLISH, GERMAN, french, spanish]
+    sums = np.stack([np.bincount(language.word_grams([t])[0], minlength=language.BUCKETS) + 0.5 for t in texts], axis=1)
+    share = language.language_shares([*texts, "".join(texts) * 3], np.log(sums / sums.sum(axis=0)))
+    assert (share[:4] > 0).sum(axis=1).tolist() == [1] * 4 and (share[4] > 0.1).all()
