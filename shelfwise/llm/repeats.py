@@ -1,17 +1,16 @@
-"""Removing byte strings that an earlier document already holds, by bucket refinement.
+"""Removing byte strings that an earlier document already holds, by hashed names.
 
 Every 50-byte string of the corpus has to be ranked beside its equals, as in a
-suffix array.  Bucket-pointer refinement does so without comparing bytes:
-offsets are first put in buckets by a short q-gram, then buckets are refined by
-the bucket identifiers found at later offsets, and refined identifiers are used
-again at the next length.  Three changes let it run on many machines:
-
-* Identifiers are 64-bit names computed from the identifiers they join, not
-  positions in one array, so all tasks agree on them without exchanging any.
-* Only buckets with more than one member are refined.  The first buckets are
+suffix array.  Instead of sorting, each string gets a 64-bit name, a hash built by
+doubling: the names of two shorter strings give that of the longer one, at all
+offsets at once.  Equal names are then matched:
+
+* Names depend on the bytes alone, not on positions in one array, so all tasks
+  agree on them without exchanging any.
+* Only buckets with more than one member are exchanged.  The first buckets are
   those of one q-gram (24 bytes) for each 50-byte string: its smallest.
   Neighbouring strings share it, so a fourteenth of the offsets is exchanged.
-* A stretch of strings with one q-gram is refined whole first.  Single 50-byte
+* A stretch of strings with one q-gram is compared whole first.  Single 50-byte
   strings are exchanged only where a q-gram occurs in different stretches.
 
 Documents lie in blocks of consecutive ids, so "in a smaller document" is
