@@ -44,20 +44,28 @@ def block_starts(docs: DataFrame, block_bytes: int, id_col: str = "doc_id", text
     Every start is an id of the data.  Only the starts reach the driver: one
     number per block.
     """
-    total = docs.agg(F.sum(F.octet_length(text_col)), F.min(id_col)).first()
+    size = F.coalesce(F.octet_length(text_col), F.lit(0))
+    total = docs.agg(F.sum(size), F.min(id_col)).first()
     n = math.ceil((total[0] or 0) / block_bytes)
     if total[1] is None:
         return []
     if n <= 1:
         return [total[1]]
     at = [i / n for i in range(1, n)]
-    cuts = docs.agg(F.percentile_approx(id_col, at, max(10_000, 20 * n))).first()[0]
+    # An id counts once for each share of a block that its text fills, so blocks are even in bytes.
+    weighed = docs.select(F.explode(F.array_repeat(id_col, (1 + size / (block_bytes / 256)).cast("int"))).alias(id_col))
+    cuts = weighed.agg(F.percentile_approx(id_col, at, max(10_000, 20 * n))).first()[0]
     return sorted({total[1], *cuts})
 
 
 def block_of(id_value: Column, starts: list[int]) -> Column:
-    """The 1-based block of an id; 0 for a null id, which so comes before all others."""
+    """The 1-based block of an id; 0 for a null id, which so comes before all others.
+
+    A binary search, as a fold over the steps: ever smaller powers of two.
+    """
     if not starts:
         return F.lit(0)
-    below = F.size(F.filter(number_array(starts), lambda s: s <= id_value))
+    steps = number_array([1 << b for b in reversed(range(len(starts).bit_length()))]).cast("array<int>")
+    first = number_array(starts)
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(first, at + step - 1) <= id_value, at + step).otherwise(at))
     return F.when(id_value.isNull(), F.lit(0)).otherwise(below)

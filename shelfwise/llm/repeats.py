@@ -1,21 +1,21 @@
-"""Removing byte strings that an earlier document already holds, by hashed names.
-
-Every 50-byte string of the corpus has to be ranked beside its equals, as in a
-suffix array.  Instead of sorting, each string gets a 64-bit name, a hash built by
-doubling: the names of two shorter strings give that of the longer one, at all
-offsets at once.  Equal names are then matched:
-
-* Names depend on the bytes alone, not on positions in one array, so all tasks
-  agree on them without exchanging any.
-* Only buckets with more than one member are exchanged.  The first buckets are
-  those of one q-gram (24 bytes) for each 50-byte string: its smallest.
-  Neighbouring strings share it, so a fourteenth of the offsets is exchanged.
+"""Removing byte strings that an earlier document already holds, by refined buckets.
+
+Every 50-byte string of the corpus has to meet its equals, as neighbours in a
+suffix array do.  Offsets start in the bucket of their q-gram (24 bytes).  Buckets
+with several members are refined by the buckets at later offsets: those 24 and 26
+bytes on make the q-gram's bucket one of the whole 50-byte string.
+
+* Buckets are numbered by a hash of their bytes, itself made by doubling, so all
+  tasks give a bucket the same number without sharing one array of positions.
+* Only buckets with more than one member are exchanged and refined.  A 50-byte string
+  first goes with one of its q-grams, the smallest.  Neighbouring strings share it,
+  so a fourteenth of the offsets is exchanged.
 * A stretch of strings with one q-gram is compared whole first.  Single 50-byte
   strings are exchanged only where a q-gram occurs in different stretches.
 
 Documents lie in blocks of consecutive ids, so "in a smaller document" is
 "earlier in this block, or in an earlier block", and blocks exchange sorted
-names without ids.  A name occurs once in a block however often it repeats, so
+numbers without ids.  A number occurs once in a block however often it repeats, so
 no bucket gets more than one entry from each block.
 """
 
@@ -71,22 +71,25 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every 50-byte string of ``data``: the name of its smallest q-gram, and its own."""
-    n = max(0, len(data) - LENGTH + 1)
-    anchor, own = np.empty(n, np.uint64), np.empty(n, np.uint64)
-    for at in range(0, n, _PIECE):  # pieces that stay in the processor's cache
-        to = min(n, at + _PIECE)
-        names = _BYTE_NAMES[data[at : to + LENGTH - 1]]
-        for step in (1, 2, 4, 8):
+def _buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of the q-gram at every offset of ``data``, and the smallest in the 50-byte string there."""
+    n = len(data)
+    gram, least = np.empty(max(0, n - ANCHOR + 1), np.uint64), np.empty(max(0, n - LENGTH + 1), np.uint64)
+    for at in range(0, len(gram), _PIECE):  # pieces that stay in the processor's cache
+        names = _BYTE_NAMES[data[at : at + _PIECE + LENGTH - 1]]
+        for step in (1, 2, 4, 8, ANCHOR - 16):
             names = _longer(names, step)
-        anchor[at:to] = _sliding_min(_longer(names, ANCHOR - 16), LENGTH - ANCHOR + 1)
-        own[at:to] = _longer(_longer(names, 16), LENGTH - 32)
-    return anchor, own
+        gram[at : at + _PIECE] = names[:_PIECE]
+        low = _sliding_min(names, LENGTH - ANCHOR + 1)[:_PIECE]
+        least[at : at + _PIECE] = low[: max(0, len(least) - at)]
+    return gram, least
 
 
 class _Block:
-    """The documents of a block in order of doc_id, and the stretches of their 50-byte strings."""
+    """The documents of a block in order of doc_id, and the stretches of their 50-byte strings.
+
+    A string is known by the offset of its first byte.  Some 20 bytes are held for each byte of text.
+    """
 
     def __init__(self, table: pa.Table):
         self.table = table = table.sort_by([("doc_id", "ascending")])
@@ -97,28 +100,40 @@ class _Block:
         raw = texts.buffers()[2] if len(texts) else None
         self.data = np.frombuffer(raw, np.uint8, offsets[-1] - offsets[0], offsets[0]) if raw and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
         self.starts = offsets - offsets[0]
-        size = np.diff(self.starts)
         #: Equal ids count as one document.
-        rank = np.cumsum(np.r_[False, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, np.int64)
-        self.anchor, self.own = _names(self.data)
+        self.rank = np.cumsum(np.r_[False, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, np.int64)
+        self.gram, least = _buckets(self.data)
+        size = np.diff(self.starts)
         held = np.maximum(size - LENGTH + 1, 0)
-        valid = np.repeat(np.arange(len(size)), held)
-        self.at = np.arange(len(valid)) - np.repeat(np.cumsum(held) - held, held) + self.starts[:-1][valid]
-        self.doc = rank[valid]
-        anchor = self.anchor[self.at]
-        new = np.r_[True, (anchor[1:] != anchor[:-1]) | (np.diff(self.at) != 1)][: len(anchor)]
-        first = np.flatnonzero(new)
+        opens = np.zeros(len(least) + 1, bool)
+        opens[1:-1] = least[1:] != least[:-1]
+        opens[self.starts[:-1][held > 0]] = True
+        opens[:-1] &= np.repeat(np.tile([True, False], len(size)), np.column_stack([held, size - held]).ravel())[: len(least)]
+        first = np.flatnonzero(opens[:-1])
+        end = (self.starts[:-1] + held)[self._row(first)]  # where the last string of the document ends
+        run = np.minimum(np.r_[first[1:], len(self.data)][: len(first)], end) - first
         # Two overlapping strings at its ends name a stretch whole, if it has at most 50 strings.
-        run = np.diff(np.r_[first, len(anchor)])
         cuts = -(-run // LENGTH)
-        first = np.repeat(first, cuts) + LENGTH * (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
-        self.first, self.run = first, np.diff(np.r_[first, len(anchor)])
-        self.q = anchor[first]
-        ends = self.own[self.at[first]], self.own[self.at[first + self.run - 1]]
+        nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        self.first = np.repeat(first, cuts) + LENGTH * nth
+        self.run = np.minimum(np.repeat(run, cuts) - LENGTH * nth, LENGTH)
+        self.q = least[self.first]
+        ends = self.refined(self.first), self.refined(self.first + self.run - 1)
         self.stretch = _join(_join(*ends), self.run.astype(np.uint64))
 
+    def _row(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, at, side="right") - 1
+
+    def document(self, at: np.ndarray) -> np.ndarray:
+        """The place of the document that holds each offset."""
+        return self.rank[self._row(at)]
+
+    def refined(self, at: np.ndarray) -> np.ndarray:
+        """The buckets of the 50-byte strings at offsets ``at``: their q-gram's, refined by those of later offsets."""
+        return _join(_join(self.gram[at], self.gram[at + ANCHOR]), self.gram[at + LENGTH - ANCHOR])
+
     def strings(self, chosen: np.ndarray) -> np.ndarray:
-        """Indices of all strings in the chosen stretches."""
+        """Offsets of all strings in the chosen stretches."""
         run = self.run[chosen]
         return np.repeat(self.first[chosen], run) + np.arange(run.sum()) - np.repeat(np.cumsum(run) - run, run)
 
@@ -216,7 +231,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     def open_names(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table)
         code = _answered(n, block.q, block.stretch, answers)
-        own = block.own[block.at[block.strings(np.flatnonzero(code == OPEN))]]
+        own = block.refined(block.strings(np.flatnonzero(code == OPEN)))
         return _sent(number(table), n, own, own)
 
     def cut_out(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -224,25 +239,24 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         late = pc.greater_equal(answers.column("shard"), n)
         early = answers.filter(pc.invert(late))
         code = _answered(n, block.q, block.stretch, early)
-        hit = np.zeros(len(block.at), bool)
+        hit = np.zeros(len(block.data), bool)  # is the string that starts here to be removed?
         hit[block.strings(np.flatnonzero(code == COVERED))] = True
         single = block.strings(np.flatnonzero(code == OPEN))
-        own = block.own[block.at[single]]
+        own = block.refined(single)
         later = answers.filter(late)
         later = later.set_column(1, "shard", pc.subtract(later.column("shard"), pa.scalar(n, pa.int32())))
         hit[single[_answered(n, own, own, later) == COVERED]] = True
         # Within the block: buckets of one q-gram in several stretches, refined to whole strings.
         _, entry, count = np.unique(block.q, return_inverse=True, return_counts=True)
         near = block.strings(np.flatnonzero(count[entry] > 1))
-        own = block.own[block.at[near]]
+        own = block.refined(near)
         order = np.argsort(own, kind="stable")
         new = np.r_[True, np.diff(own[order]) != 0][: len(own)]
-        doc = block.doc[near[order]]
+        doc = block.document(near[order])
         hit[near[order[doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))]]]] = True
-        edge = np.zeros(len(block.data) + 1, np.int64)
-        edge[block.at[hit]] += 1
-        edge[block.at[hit] + LENGTH] -= 1
-        gone = np.cumsum(edge)[:-1] > 0
+        begun = np.cumsum(hit, dtype=np.int32)
+        begun[LENGTH:] -= begun[:-LENGTH].copy()  # such strings that start at most 49 bytes before
+        gone = begun > 0
         kept, spans = [], []
         for lo, hi in zip(block.starts, block.starts[1:]):
             mask = gone[lo:hi]
