@@ -12,12 +12,14 @@ dealing out of texts, and memory for one window.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,63 +31,34 @@ CAPACITY = 2048
 PAIR_COST = 1 / (6 * 4096)
 WINDOW_TOKENS = 2_000_000
 END_ID = 1
-_CACHED_WORDS = 300_000
+#: How byte-level tokenizers cut a text before merging bytes: endings, words, numbers, signs and white space.
+PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class Encoder:
-    """Token ids as little-endian 32-bit numbers; words met before are not encoded again.
+def byte_level_encoding(model: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a tokenizers JSON file, as an encoding that gives the same ids faster.
 
-    A byte-level tokenizer never joins text across a space between two
-    visible characters, so words can be encoded one by one.  A text with
-    other white space around a space is encoded whole.
+    Such files write each byte as a printable character; ids follow the order of merges.
     """
-
-    def __init__(self, model: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.words: dict[str, bytes | None] = {}
-        tokens = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
-        self.opens = np.array([t.startswith("\u0120") for t in tokens])  # how the vocabulary writes a space
-
-    def _after_spaces(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it, encoded together: only its first id starts with a space."""
-        if not words:
-            return []
-        ids = np.frombuffer(b"".join(self._encode([f" {' '.join(words[i : i + 500])}" for i in range(0, len(words), 500)])), "<u4")
-        cut = np.r_[np.flatnonzero(self.opens[ids]), len(ids)].tolist()
-        return [ids[a:b].tobytes() for a, b in zip(cut, cut[1:])]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-        words = self.words
-        split = [t.split(" ") for t in texts]
-        for parts in split:
-            parts[0] = f" {parts[0]}"  # marks the first word, the only one without a space before it in the text
-        new = set().union(*split).difference(words)
-        words.update(dict.fromkeys(new))
-        first = [w for w in new if w[:1] == " " and not w[1:2].isspace() and not w[-1].isspace()]
-        words.update(zip(first, self._encode([w[1:] for w in first])))
-        after = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        words.update(zip(after, self._after_spaces(after)))
-        out = []
-        for text, parts in zip(texts, split):
-            try:
-                out.append(b"".join(map(words.__getitem__, parts)))
-            except TypeError:  # a word that can't stand alone
-                out += self._encode([text])
-        return out
+    parts = json.loads(model)
+    added = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte_level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
 
 
 @cache
-def _encoder(model: str) -> Encoder:
-    """One for each Python worker, which keeps its words from task to task."""
-    return Encoder(model)
+def _encoding(model: str) -> tiktoken.Encoding:
+    """One for each Python worker, which keeps it from task to task."""
+    return byte_level_encoding(model)
+
+
+def encode(encoding: tiktoken.Encoding, text: str, control_tokens: bool = True) -> bytes:
+    """Token ids as little-endian 32-bit numbers; without ``control_tokens`` their names in a text are ordinary text."""
+    allowed = encoding.special_tokens_set if control_tokens else set()
+    return encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u4").tobytes()
 
 
 def pack(sizes: np.ndarray, capacity: int = CAPACITY, pair_cost: float = PAIR_COST) -> np.ndarray:
@@ -126,19 +99,23 @@ def pack(sizes: np.ndarray, capacity: int = CAPACITY, pair_cost: float = PAIR_CO
     return np.concatenate([full, np.array(rows, int).reshape(-1, 5)])
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, pair_cost: float = PAIR_COST, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, pair_cost: float = PAIR_COST,
+                   end_id: int = END_ID, control_tokens: bool = True) -> DataFrame:
     """One row for each piece of a document (doc_id, text) with its place in a sequence of at most ``capacity`` tokens.
 
     ``start`` counts the document's ids before the piece, ``ids`` holds the
     piece as little-endian 32-bit numbers, ``doc_tokens`` the document's length
     with the closing ``end_id``.  A null text counts as empty and is packed as
     that id alone; repeated rows are each packed.  ``capacity`` is a power of two.
+    ``tokenizer_file`` is a byte-level BPE tokenizer in the tokenizers library's
+    format.  Names of control tokens in a text become those tokens, as by that
+    library, unless ``control_tokens`` is off.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(model), np.array([end_id], "<u4").tobytes()
+        encoding, end = _encoding(model), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 36
         ids, tokens, held = [], [], 0
 
@@ -158,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = encode([t or "" for t in part.column(1).to_pylist()])
+                found = [encode(encoding, t or "", control_tokens) for t in part.column(1).to_pylist()]
                 ids += part.column(0).to_pylist()
                 tokens += [t + end for t in found]
                 held += sum(map(len, found)) // 4
