@@ -172,7 +172,7 @@ def scorecard_rows(kpis: DataFrame) -> DataFrame:
         )
 
     s1 = change_columns(kpis, 1)
-    s12 = change_columns(kpis, 12)
+    s12 = [s1[0], *change_columns(kpis, 12)[1:]]  # both cards show the latest month
     orders = F.col("orders").cast("double")
     mom_rows = F.col("mom_rows").cast("double")
     yoy_rows = F.col("yoy_rows").cast("double")

@@ -34,6 +34,8 @@ MAX_BROADCAST_VIEWS = 2000
 MAX_BUCKET_MONTHS = 240
 # Join key standing for "any month", held by every fact row and by views without a usable range.
 _ANY_MONTH = "0001-01-01"
+# Join key of rows from a source without dates, held by every view.
+_NO_DATES = "0001-02-01"
 
 GLOBAL_LISTS = (
     ("stores", "store"),
@@ -69,16 +71,19 @@ def view_condition(
     dims: bool = True,
     drill: bool = False,
     lists: Sequence[tuple[str, str]] | None = None,
+    held: dict[str, Column] | None = None,
 ) -> Column:
-    """The join condition selecting a fact row for a view."""
+    """The join condition selecting a fact row for a view; filters on columns that ``facts`` lacks are skipped."""
+    held = held or {}
     cond = F.lit(True)
     if dates:
-        cond = cond & date_allows(facts_day, views["start_date"], views["end_date"])
+        cond = cond & (~held.get("sale_day", F.lit(True)) | date_allows(facts_day, views["start_date"], views["end_date"]))
     chosen = list(lists) if lists is not None else (list(GLOBAL_LISTS) if dims else [])
     if drill:
         chosen += list(DRILL_LISTS)
     for list_col, row_col in chosen:
-        cond = cond & list_allows(views[list_col], facts[row_col])
+        if row_col in facts:
+            cond = cond & (~held.get(row_col, F.lit(True)) | list_allows(views[list_col], facts[row_col]))
     return cond
 
 
@@ -96,6 +101,7 @@ def select_for_views(
     keep_view_cols: Sequence[str] = (),
     lists: Sequence[tuple[str, str]] | None = None,
     view_count: int | None = None,
+    held: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per (view, selected fact row), repeats kept: ``view_id`` plus the fact columns.
 
@@ -104,6 +110,11 @@ def select_for_views(
     example ``grain``) into the output.  ``lists`` overrides which
     (list column, fact column) pairs apply.
 
+    A filter on a column that the facts lack is skipped.  Where rows of several
+    sources lie in one table, ``held`` says for a fact column (``sale_day`` for
+    the date range) whether a row's own source has it: a filter is skipped for
+    rows whose source lacks the column, while a null in a column it has fails.
+
     With the date filter on, the views are matched in one broadcast hash
     join on month keys: a view whose range covers at most
     :data:`MAX_BUCKET_MONTHS` calendar months holds one key per month it
@@ -113,11 +124,12 @@ def select_for_views(
     """
     facts = spread(facts)
     fact_cols = facts.columns
+    dates = dates and "sale_day" in fact_cols
     v = _prefixed(views)
     vcols = {c: F.col(f"v__{c}") for c in views.columns}
     fcols = {c: facts[c] for c in fact_cols}
     day = facts["sale_day"] if "sale_day" in fact_cols else F.lit(None).cast("date")
-    cond = view_condition(day, fcols, vcols, dates=dates, dims=dims, drill=drill, lists=lists)
+    cond = view_condition(day, fcols, vcols, dates=dates, dims=dims, drill=drill, lists=lists, held=held)
     out_cols = [F.col("v__view_id").alias("view_id")]
     out_cols += [F.col(f"v__{c}").alias(c) for c in keep_view_cols]
     out_cols += [facts[c] for c in fact_cols]
@@ -127,7 +139,7 @@ def select_for_views(
     parts = []
     for i in range(chunks):
         chunk = v if chunks == 1 else v.where(F.pmod(F.xxhash64("v__view_id"), F.lit(chunks)) == i)
-        if not dates or "sale_day" not in fact_cols:
+        if not dates:
             parts.append(facts.join(F.broadcast(chunk), cond, "inner").select(out_cols))
             continue
         start, end = F.col("v__start_date"), F.col("v__end_date")
@@ -139,14 +151,16 @@ def select_for_views(
         # key when it has no range or one too long to list.  Only a range with start
         # after end gets no key and selects nothing.
         any_month = F.lit(_ANY_MONTH).cast("date")
-        keys = chunk.where(~bounded | (start <= end)).select(
-            F.col("v__view_id").alias("_kv"),
-            F.explode(
-                F.when(bucketed, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array(any_month))
-            ).alias("_month"),
-        )
+        months = F.when(bucketed, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).when(~bounded | (start <= end), F.array(any_month))
+        dated = held.get("sale_day") if held else None
+        if dated is not None:
+            months = F.concat(F.coalesce(months, F.array().cast("array<date>")), F.array(F.lit(_NO_DATES).cast("date")))
+        keys = chunk.select(F.col("v__view_id").alias("_kv"), F.explode(months).alias("_month"))
         # array_distinct: a row dated in the sentinel month itself must not be matched twice.
-        keyed = facts.withColumn("_month", F.explode(F.array_distinct(F.array(F.trunc("sale_day", "month"), any_month))))
+        own = F.array_distinct(F.array(F.trunc("sale_day", "month"), any_month))
+        if dated is not None:
+            own = F.when(dated, own).otherwise(F.array(F.lit(_NO_DATES).cast("date")))
+        keyed = facts.withColumn("_month", F.explode(own))
         candidates = keyed.join(F.broadcast(keys), "_month", "inner")
         matched = candidates.join(F.broadcast(chunk), F.col("_kv") == F.col("v__view_id"), "inner").where(cond)
         parts.append(matched.select(out_cols))

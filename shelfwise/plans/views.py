@@ -402,7 +402,7 @@ SELECT view_id, 'sales' AS metric, 'mom' AS comparison,
        CASE WHEN n >= 2 THEN cur ELSE 0 END AS value, CASE WHEN n >= 2 THEN p1 ELSE 0 END AS previous,
        CASE WHEN n >= 2 THEN {_pct_sql('cur', 'p1')} ELSE 0 END AS pct FROM k
 UNION ALL
-SELECT view_id, 'sales', 'yoy', CASE WHEN n >= 13 THEN cur ELSE 0 END, CASE WHEN n >= 13 THEN p12 ELSE 0 END,
+SELECT view_id, 'sales', 'yoy', CASE WHEN n >= 2 THEN cur ELSE 0 END, CASE WHEN n >= 13 THEN p12 ELSE 0 END,
        CASE WHEN n >= 13 THEN {_pct_sql('cur', 'p12')} ELSE 0 END FROM k
 UNION ALL
 SELECT view_id, 'orders', 'mom', orders, mom_rows, {_pct_sql('orders', 'mom_rows')} FROM k
