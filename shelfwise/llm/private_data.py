@@ -142,7 +142,11 @@ def _usable(text: str) -> bool:
 def learn(docs: DataFrame, snippets: int = SNIPPETS, steps: int = STEPS, seed: int = 11) -> tagger.Tagger:
     """A tagger trained on invented data within ``snippets`` pieces of texts, picked by the hash of their text."""
     place = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.length("text"), F.lit(1))).cast("int")
-    rows = docs.where(F.length("text") > 0).select(F.xxhash64("text").alias("order"), F.substring("text", place + 1, F.lit(SNIPPET_CHARS)).alias("piece"))
+    order = F.xxhash64("text")
+    # A range of hashes with several times as many texts as are wanted: no task sends more than its share of it.
+    range_size = min(1.0, 4 * snippets / max(1, docs.count())) * (1 << 32)
+    rows = docs.where((F.length("text") > 0) & (F.pmod(order, F.lit(1 << 32)) < range_size))
+    rows = rows.select(order.alias("order"), F.substring("text", place + 1, F.lit(SNIPPET_CHARS)).alias("piece")).distinct()
     pieces = [r["piece"] for r in rows.orderBy("order", "piece").limit(snippets).collect()]
     pieces = [p for p in pieces if _usable(p)]
     rng = np.random.default_rng(seed)
