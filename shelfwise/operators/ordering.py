@@ -15,13 +15,14 @@ distributed sort does it instead:
    partition's run of the group + 1.
 
 Only the small count table is windowed; fact rows are never gathered.
-Exact quantiles pick the rows at the needed positions from the numbered
-data, so no task holds more than its range partition.
+Exact quantiles need no numbering: they narrow down the wanted ranks by counting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,30 +76,36 @@ def number_rows(
     return numbered
 
 
-# Groups with more values than this are answered from a sketch band instead of a full sort;
-# below it a distributed sort costs less than the extra passes of the band.
-BAND_MIN_GROUP = 5_000_000
-# Sketch accuracy of the band: the rank error of percentile_approx is at most n / accuracy.
-BAND_ACCURACY = 10_000
-_BAND_HALF_WIDTH = 3.0 / BAND_ACCURACY
+#: Values of one sign are first counted in so many cells for each doubling.
+CELLS_A_DOUBLING = 64
+#: A cell that holds too many values is cut into so many of equal width.
+CUTS = 1 << 14
+#: Cells of at most so many values are sorted, each in one array.
+SORTED_VALUES = 50_000
+#: Tables of at most so many rows, one or a few for each group, are broadcast.
+BROADCAST_GROUPS = 100_000
 
 
-def _rank_position(p: float, method: str):
+def per_group(df: DataFrame) -> DataFrame:
+    """A table with a few rows for each group, marked for broadcasting if it is small.
+
+    Rows then stay where they are, however many of them one group has.
+    """
+    return F.broadcast(df) if df.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS else df
+
+
+def _rank(p: float, method: str, n: Column) -> Column:
     if method == "linear":
-        return F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
+        return F.lit(1.0) + F.lit(p) * (n - 1)
     if method == "midpoint":
-        return F.least(F.greatest(F.lit(p) * F.col("n") + 0.5, F.lit(1.0)), F.col("n").cast("double"))
+        return F.least(F.greatest(F.lit(p) * n + 0.5, F.lit(1.0)), n.cast("double"))
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def _interpolate(wanted: DataFrame, values_at: DataFrame, keys: list[str]) -> DataFrame:
-    lo_v = values_at.withColumnRenamed("_pos", "lo").withColumnRenamed("_v", "v_lo")
-    hi_v = values_at.withColumnRenamed("_pos", "hi").withColumnRenamed("_v", "v_hi")
-    return (
-        wanted.join(lo_v, [*keys, "lo"], "left")
-        .join(hi_v, [*keys, "hi"], "left")
-        .withColumn("qv", F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-    )
+def _cell(x: Column) -> Column:
+    """The cell of a value: a number that never falls as values rise.  NaN comes last."""
+    size = F.floor(F.least(F.log2(F.abs(x)), F.lit(1100.0)) * CELLS_A_DOUBLING) + 1100 * CELLS_A_DOUBLING
+    return F.when(F.isnan(x), F.lit(1 << 40)).when(x > 0, size).when(x < 0, -size).otherwise(F.lit(0))
 
 
 def exact_quantiles(
@@ -110,8 +117,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, one column per entry of ``probs``.
 
-    Null values are ignored.  ``method`` picks the 1-based rank of the p-quantile
-    among the n sorted values:
+    Null values are ignored; NaN is above all others.  ``method`` picks the
+    1-based rank of the p-quantile among the n sorted values:
 
     * ``"linear"``   - 1 + p(n - 1) (the usual sample quantile, NumPy's default);
     * ``"midpoint"`` - p·n + 0.5 clamped to [1, n] (Hyndman and Fan type 5,
@@ -121,75 +128,52 @@ def exact_quantiles(
     result has the group columns, ``n`` and one column per quantile; groups
     without values are absent.
 
-    Groups of up to :data:`BAND_MIN_GROUP` values are ranked in full with
-    :func:`number_rows`.  Larger groups avoid the full sort: a mergeable
-    sketch gives values a and b a few ranks per ten thousand either side of
-    each wanted rank; one pass counts the values below a and inside [a, b];
-    when the wanted ranks fall inside the band - which the sketch's error
-    bound guarantees - only the band is ranked.  A group whose band misses
-    goes to the full ranking, so the result is always exact.
+    Nothing is sorted as a whole.  Values are counted by cells of a fixed
+    logarithmic scale, combined where the rows lie; the counts tell which cell
+    holds a wanted rank.  Only that cell's values are read again, cut into
+    finer cells while they are many, and sorted once they are few.  ``df`` is
+    computed once for the counts and once for each further step, of which
+    there is one up to some ten million values in a group, and two up to
+    some hundred billion.
     """
-    synthetic = not group_by
-    keys = ["_all"] if synthetic else list(group_by)
-    source = df.withColumn("_all", F.lit(0)) if synthetic else df
-    # The values feed a count, a sample, the ranking and the picks: keep them instead of recomputing the input.
-    vals = source.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v")).persist()
-    counts = vals.groupBy(*keys).agg(F.count("*").alias("n")).persist()
-    large_groups = counts.where(F.col("n") > BAND_MIN_GROUP)
-    has_large = large_groups.limit(1).count() > 0
-
-    def wanted_ranks(sized: DataFrame, extra: list) -> DataFrame:
-        per_prob = [
-            F.struct(F.lit(label).alias("label"), _rank_position(p, method).alias("h"), *extra_k)
-            for (label, p), extra_k in zip(probs.items(), extra)
-        ]
-        out = sized.select(*keys, "n", F.explode(F.array(*per_prob)).alias("q")).select(*keys, "n", "q.*")
-        return out.withColumn("lo", F.floor("h").cast("long")).withColumn("hi", F.ceil("h").cast("long"))
-
-    def full_ranking(groups: DataFrame | None) -> DataFrame:
-        chosen_vals = vals if groups is None else vals.join(groups, keys, "left_semi")
-        chosen = counts if groups is None else counts.join(groups, keys, "left_semi")
-        wanted = wanted_ranks(chosen, [[] for _ in probs])
-        numbered = number_rows(chosen_vals, ["_v"], keys, name="_pos")
-        picks = wanted.select(*keys, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos")).distinct()
-        at = numbered.join(picks, [*keys, "_pos"], "left_semi").select(*keys, "_pos", "_v")
-        return _interpolate(wanted.select(*keys, "n", "label", "h", "lo", "hi"), at, keys)
-
-    if not has_large:
-        q = full_ranking(None)
-    else:
-        fractions = []
-        for p in probs.values():
-            fractions += [max(p - _BAND_HALF_WIDTH, 0.0), min(p + _BAND_HALF_WIDTH, 1.0)]
-        sketches = (
-            vals.join(large_groups.select(*keys), keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.percentile_approx("_v", fractions, BAND_ACCURACY).alias("_sketch"))
-            .join(large_groups, keys, "inner")
-        )
-        bounds = [[F.col("_sketch")[2 * k].alias("a"), F.col("_sketch")[2 * k + 1].alias("b")]
-                  for k in range(len(probs))]
-        wanted = wanted_ranks(sketches, bounds)
-        counted = (
-            vals.join(wanted.select(*keys, "label", "a", "b"), keys, "inner")
-            .groupBy(*keys, "label")
-            .agg(F.count_if(F.col("_v") < F.col("a")).alias("below"),
-                 F.count_if(F.col("_v").between(F.col("a"), F.col("b"))).alias("inside"))
-        )
-        checked = wanted.join(counted, [*keys, "label"], "inner").withColumn(
-            "fits", (F.col("below") < F.col("lo")) & (F.col("hi") <= F.col("below") + F.col("inside"))
-        ).persist()
-        missed = checked.groupBy(*keys).agg(F.min(F.col("fits").cast("int")).alias("all_fit")).where("all_fit = 0")
-        good = checked.join(missed.select(*keys), keys, "left_anti")
-        band = vals.join(good.select(*keys, "label", "a", "b", "below"), keys, "inner").where(
-            F.col("_v").between(F.col("a"), F.col("b"))
-        )
-        ranked = number_rows(band.select(*keys, "label", "below", "_v"), ["_v"], [*keys, "label"], name="_in_band")
-        at = ranked.select(*keys, "label", (F.col("below") + F.col("_in_band")).alias("_pos"), "_v")
-        picks = good.select(*keys, "label", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos"))
-        at = at.join(picks, [*keys, "label", "_pos"], "left_semi")
-        q = _interpolate(good.select(*keys, "n", "label", "h", "lo", "hi"), at, [*keys, "label"])
-        small_or_missed = counts.where(F.col("n") <= BAND_MIN_GROUP).select(*keys).unionByName(missed.select(*keys))
-        q = q.unionByName(full_ranking(small_or_missed))
-    out = q.groupBy(*keys, "n").pivot("label", list(probs)).agg(F.first("qv"))
-    return out.drop("_all") if synthetic else out
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = list(group_by)
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+    x, lo, hi, rank, below = (F.col(c) for c in ("_x", "_lo", "_hi", "_rank", "_below"))
+    size = [F.count("*").alias("_size"), F.min(x).alias("_lo"), F.max(x).alias("_hi")]
+
+    def lower(*within: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+
+    wanted = [f(_rank(p, method, F.col("n"))) for p in probs.values() for f in (F.floor, F.ceil)]
+    held = F.filter(F.array_distinct(F.array(*wanted)), lambda r: (r > below) & (r <= below + F.col("_size")))
+    cells = vals.groupBy(*keys, _cell(x).alias("_cell")).agg(*size)
+    cells = cells.withColumn("_below", lower(*keys)).withColumn("n", F.sum("_size").over(Window.partitionBy(*keys)))
+    columns = [*keys, "n", "_rank", "_below", "_size", "_lo", "_hi"]
+    found = cells.withColumn("_rank", F.explode(held)).select(*columns).checkpoint()
+
+    while most := found.agg(F.max(F.when(lo < hi, F.col("_size")))).first()[0]:
+        open_cells = per_group(found.where(lo < hi).drop("_size"))
+        inside = vals.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+        same = [F.col(f"_of_{k}").eqNullSafe(F.col(k)) for k in keys]
+        inside = inside.join(open_cells, reduce(and_, same, x.between(lo, hi)))
+        if most <= SORTED_VALUES:
+            picked = inside.groupBy(*keys, "n", "_rank", "_below").agg(F.sort_array(F.collect_list(x)).alias("_all"))
+            picked = picked.withColumn("_lo", F.get("_all", (rank - below - 1).cast("int")))
+            finer = picked.withColumns({"_hi": lo, "_size": F.lit(1)})
+        else:
+            cut = F.floor((x - lo) / (hi - lo) * CUTS).alias("_cut")
+            finer = inside.groupBy(*keys, "n", "_rank", "_below", cut).agg(*size)
+            finer = finer.withColumn("_below", below + lower(*keys, "_rank"))
+            finer = finer.where((rank > below) & (rank <= below + F.col("_size")))
+        found = found.where(~(lo < hi)).select(*columns).unionByName(finer.select(*columns)).checkpoint()
+
+    at = found.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_lo"))).alias("_at"))
+
+    def quantile(p: float) -> Column:
+        r = _rank(p, method, F.col("n"))
+        left, right = F.col("_at")[F.floor(r)], F.col("_at")[F.ceil(r)]
+        return F.when(left == right, left).otherwise(left + (r - F.floor(r)) * (right - left))
+
+    return at.select(*keys, "n", *[quantile(p).alias(label) for label, p in probs.items()])

@@ -11,7 +11,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A parquet file with a single row group is read by a single task, and so
     is everything pipelined after the scan.  Inputs that already arrive in at
     least that many splits - any table large enough to matter - are returned
-    unchanged, so no shuffle is added at scale.
+    unchanged, so no shuffle is added at scale.  Give it tables as they are
+    read: counting the splits of a shuffled result would run the shuffle.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism

@@ -24,8 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.parallelism import spread
-
 # Views broadcast in one piece.  A view row is a few hundred bytes, so a
 # chunk stays well under a megabyte.
 MAX_BROADCAST_VIEWS = 2000
@@ -122,7 +120,6 @@ def select_for_views(
     own month and the "any month" key.  A row is then tested only against
     views whose range can hold it, in a single pass over the facts.
     """
-    facts = spread(facts)
     fact_cols = facts.columns
     dates = dates and "sale_day" in fact_cols
     v = _prefixed(views)

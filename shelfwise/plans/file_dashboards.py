@@ -15,7 +15,7 @@ from shelfwise.functions import nan_to_null, parse_sale_date
 from shelfwise.operators.selection import GLOBAL_LISTS, select_for_views
 from shelfwise.session import run_dir
 from shelfwise.sources.csv_lines import file_has, write_checked
-from shelfwise.sources.tables import CSV_LINES, read_table, read_views
+from shelfwise.sources.tables import read_csv_lines, read_views
 
 
 def _leader(member: str, grouping: Column) -> Column:
@@ -65,5 +65,5 @@ def csv_file_dashboards(spark: SparkSession, folder: str, out_dir: str | None =
 
     The parsed lines are written to ``out_dir``, by default a fresh folder under the shared checkpoint folder.
     """
-    checked = write_checked(read_table(spark, folder, CSV_LINES), f"{out_dir or run_dir(spark, 'csv_file_dashboards')}/lines")
+    checked = write_checked(read_csv_lines(spark, folder), f"{out_dir or run_dir(spark, 'csv_file_dashboards')}/lines")
     return file_cards(checked.where("rejected = 0"), read_views(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import run_dir
 from shelfwise.sources.csv_lines import ingest_csv_lines
-from shelfwise.sources.tables import CSV_LINES, read_table
+from shelfwise.sources.tables import read_csv_lines
 
 
 def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -15,7 +15,7 @@ def sales_csv_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
     A missing input table raises ``FileNotFoundError``.  ``out_dir`` defaults
     to a fresh folder under the shared checkpoint folder.
     """
-    lines = read_table(spark, folder, CSV_LINES)
+    lines = read_csv_lines(spark, folder)
     rows, _ = ingest_csv_lines(lines, out_dir or run_dir(spark, "sales_csv_ingest"))
     return rows
 
@@ -28,6 +28,6 @@ def sales_csv_quarantine(spark: SparkSession, folder: str, out_dir: str | None =
     repeated header line), ``field_count``, ``bad_store``, ``bad_number`` and ``bad_holiday``; line 1 of each file is its
     header and is neither a row nor quarantined.
     """
-    lines = read_table(spark, folder, CSV_LINES)
+    lines = read_csv_lines(spark, folder)
     _, quarantine = ingest_csv_lines(lines, out_dir or run_dir(spark, "sales_csv_ingest"))
     return quarantine

@@ -51,6 +51,11 @@ def read_sales(spark: SparkSession, folder: str) -> DataFrame:
     return clean_sales(spread(read_table(spark, folder, SALES)))
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed export lines of ``folder``, spread likewise."""
+    return spread(read_table(spark, folder, CSV_LINES))
+
+
 def read_views(spark: SparkSession, folder: str) -> DataFrame:
     """Saved dashboard views (filter states) of ``folder``."""
     return read_table(spark, folder, VIEWS)

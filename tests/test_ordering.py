@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from shelfwise.operators import ordering
 from shelfwise.operators.ordering import exact_quantiles, number_rows
 
 
@@ -60,22 +61,29 @@ def test_box_quartiles_example(spark):
 
 
 @pytest.mark.parametrize("method", ["linear", "midpoint"])
-def test_sketch_band_path_is_exact(spark, monkeypatch, method):
-    import shelfwise.operators.ordering as ordering
-
-    monkeypatch.setattr(ordering, "BAND_MIN_GROUP", 1000)
+@pytest.mark.parametrize("sorted_values", [5, 50_000])
+def test_exact_quantiles_of_hot_and_small_groups(spark, monkeypatch, method, sorted_values):
+    monkeypatch.setattr(ordering, "SORTED_VALUES", sorted_values)  # 5: cells are cut until they hold hardly any values
+    monkeypatch.setattr(ordering, "CUTS", 8)
     rng = random.Random(11)
-    # Made-up values: a hot group answered from the sketch band, small groups ranked in full, many ties.
-    rows = [("hot", float(rng.randint(0, 300))) for _ in range(6000)]
-    rows += [(f"g{k}", float(rng.gauss(0, 1))) for k in range(4) for _ in range(50)]
-    df = spark.createDataFrame(rows, "g string, x double")
+    # Made-up values: many ties, both signs, a far outlier, values that differ in their last bits only, a null group.
+    rows = [("hot", float(rng.randint(-30, 300))) for _ in range(6000)] + [("hot", 1e300)]
+    rows += [(f"g{k}", rng.gauss(0, 1)) for k in range(4) for _ in range(50)]
+    rows += [("close", 1 + k * 2.0**-52) for k in range(40)] + [(None, 3.0), (None, -4.0), ("tiny", 5e-324), ("tiny", 0.0)]
+    df = spark.createDataFrame(rows + [("hot", None), ("none", None)], "g string, x double")
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "p99": 0.99}
     got = {r["g"]: r for r in exact_quantiles(df, "x", probs, ["g"], method=method).collect()}
-    for g in {r[0] for r in rows}:
+    assert got.keys() == {r[0] for r in rows}
+    for g in got:
         values = [x for gg, x in rows if gg == g]
+        assert got[g]["n"] == len(values)
         for label, p in probs.items():
             want = np.quantile(values, p) if method == "linear" else _type5(values, p)
-            assert got[g][label] == pytest.approx(want), (g, label)
-    ungrouped = exact_quantiles(df.where("g = 'hot'"), "x", probs, method=method).first()
-    hot = [x for gg, x in rows if gg == "hot"]
-    assert ungrouped["med"] == pytest.approx(np.quantile(hot, 0.5) if method == "linear" else _type5(hot, 0.5))
+            assert got[g][label] == pytest.approx(want, rel=1e-15, abs=1e-15), (g, label)
+
+
+def test_quantiles_put_nan_last_and_keep_infinities(spark):
+    df = spark.createDataFrame([(float(v),) for v in ("-inf", "inf", "nan", "1", "2")], "x double")
+    r = exact_quantiles(df, "x", {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.75, "e": 1.0}).first()
+    assert (r["a"], r["b"], r["c"], r["d"]) == (-np.inf, 1.0, 2.0, np.inf) and np.isnan(r["e"])
+    assert exact_quantiles(df.where("x = 7"), "x", {"a": 0.5}).count() == 0
