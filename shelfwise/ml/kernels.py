@@ -1,11 +1,11 @@
-"""Gaussian-kernel models by random Fourier features (Rahimi and Recht, 2007).
+"""Gaussian-kernel models on landmarks (the Nyström method).
 
 An RBF kernel k(x, y) = exp(-gamma ||x - y||^2) is approximated by the inner
-product of z(x) = sqrt(2/D) cos(W x + b), with W ~ N(0, 2 gamma I) and
-b ~ U(0, 2 pi).  Features are standardised first and gamma = 1/d, the
-kernel scale for unit-variance inputs.  The map is written as one SQL
-statement (a ``SQLTransformer``), so it runs inside whole-stage codegen and
-is saved and loaded with the rest of the pipeline.
+product of z(x) = A k(x, L), where L are landmarks taken from the training rows
+and A holds the leading eigenvectors of k(L, L), each divided by the root of its
+eigenvalue.  Inputs are standardised first and gamma = 1/d, the kernel scale
+for unit-variance inputs.  The map is written as SQL statements
+(``SQLTransformer``), so it is saved and loaded with the rest of the pipeline.
 
 On top of z(x):
 
@@ -16,7 +16,6 @@ On top of z(x):
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,55 +26,58 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-N_COMPONENTS = 128
+LANDMARKS = 128
+COMPONENTS = 64
 EPSILON = 0.1
 REWEIGHTS = 5
 DELTA = 1e-3
 
 
-def fourier_map(df: DataFrame, columns: Sequence[str], components: int = N_COMPONENTS, seed: int = 42,
-                out_col: str = "kernel_features") -> list:
-    """Fitted stages mapping ``columns`` to random Fourier features in ``out_col``.
+def _products(rows: np.ndarray, values: str) -> str:
+    """SQL for the product of a constant matrix with an array, in higher-order functions: code stays small at any size."""
+    matrix = ", ".join("array(" + ", ".join(f"{v:.12e}D" for v in row) + ")" for row in rows)
+    return f"transform(array({matrix}), r -> aggregate(zip_with(r, {values}, (p, q) -> p * q), 0D, (s, t) -> s + t))"
 
-    The means and standard deviations come from one aggregate over ``df``
-    (the training rows); W and b are drawn from a seeded generator.
+
+def _once(value: str) -> str:
+    """SQL for the value that the optimizer won't move into a later function, which would compute it for each element there."""
+    return f"IF(monotonically_increasing_id() >= 0, {value}, NULL)"
+
+
+def kernel_map(df: DataFrame, columns: Sequence[str], out_col: str = "kernel_features") -> list:
+    """Fitted stages mapping ``columns`` to features in ``out_col`` whose inner products are near the kernel's values.
+
+    Means and standard deviations come from one aggregate over ``df`` (the
+    training rows), the landmarks are ``LANDMARKS`` of its rows picked by hash.
     """
-    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    stats = df.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first()
     d = len(columns)
+    mean = np.array([m or 0.0 for m in stats[:d]])
+    width = np.array([s or 1.0 for s in stats[d:]])
+    picked = df.select(*columns).distinct().orderBy(F.xxhash64(*columns), *columns).limit(LANDMARKS).collect()
+    marks = (np.array([list(r) for r in picked], float).reshape(-1, d) - mean) / width
     gamma = 1.0 / d
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, d))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    scale = math.sqrt(2.0 / components)
-    standardise = []
-    for i, c in enumerate(columns):
-        m = float(stats[f"m{i}"] or 0.0)
-        s = float(stats[f"s{i}"] or 0.0)
-        s = s if s > 0 else 1.0
-        standardise.append(f"(`{c}` - ({m!r})) / ({s!r}) AS `_z{i}`")
-    scale_stage = SQLTransformer(statement="SELECT *, " + ", ".join(standardise) + " FROM __THIS__")
-    # One literal row of weights per component; the map is evaluated with array
-    # higher-order functions, so the generated code stays small at any width.
-    rows = ", ".join(
-        "named_struct('w', array(" + ", ".join(repr(float(v)) for v in w[k]) + f"), 'b', {float(b[k])!r})"
-        for k in range(components)
-    )
-    zs = ", ".join(f"`_z{j}`" for j in range(d))
-    rff = SQLTransformer(statement=(
-        f"SELECT *, transform(array({rows}), c -> {scale!r} * cos(c.b + aggregate("
-        f"zip_with(c.w, array({zs}), (p, q) -> p * q), 0D, (acc, t) -> acc + t))) AS `_rff` FROM __THIS__"
-    ))
-    unpack = SQLTransformer(statement=(
-        "SELECT *, " + ", ".join(f"`_rff`[{k}] AS `_rff{k}`" for k in range(components)) + " FROM __THIS__"
-    ))
-    assemble = VectorAssembler(inputCols=[f"_rff{k}" for k in range(components)], outputCol=out_col)
-    return [scale_stage, rff, unpack, assemble]
+    norms = (marks**2).sum(axis=1)
+    values, vectors = np.linalg.eigh(np.exp(-gamma * (norms[:, None] + norms - 2 * marks @ marks.T)))
+    kept = [k for k in np.argsort(-values)[:COMPONENTS] if values[k] > 1e-9 * values.max()]
+    # |x - l|^2 = |x|^2 + (-2 l, |l|^2) . (x, 1)
+    distances = _products(np.column_stack([-2 * marks, norms]), "concat(_z, array(1D))")
+    inputs = ", ".join(f"(`{c}` - ({m!r}D)) / {s!r}D" for c, m, s in zip(columns, mean.tolist(), width.tolist()))
+    near = f"transform({distances}, t -> exp(-{gamma!r}D * (_norm + t)))"
+    steps = [
+        f"SELECT *, {_once(f'array({inputs})')} AS _z FROM __THIS__",
+        "SELECT *, aggregate(_z, 0D, (s, t) -> s + t * t) AS _norm FROM __THIS__",
+        f"SELECT *, {_once(near)} AS _k FROM __THIS__",
+        f"SELECT *, {_products((vectors[:, kept] / np.sqrt(values[kept])).T, '_k')} AS _map FROM __THIS__",
+        "SELECT * EXCEPT (_z, _norm, _k, _map), " + ", ".join(f"_map[{k}] AS _map{k}" for k in range(len(kept))) + " FROM __THIS__",
+    ]
+    assemble = VectorAssembler(inputCols=[f"_map{k}" for k in range(len(kept))], outputCol=out_col)
+    return [*[SQLTransformer(statement=step) for step in steps], assemble]
 
 
 def fit_kernel_regressor(train: DataFrame, prep: PipelineModel, label: str, n_train: int,
                          c: float = 1.0, epsilon: float = EPSILON, rounds: int = REWEIGHTS) -> PipelineModel:
-    """Epsilon-insensitive regression on random Fourier features by reweighted ridge fits.
+    """Epsilon-insensitive regression on kernel features by reweighted ridge fits.
 
     Each round majorises |e - eps| and |e + eps| by quadratics at the
     current residuals, which gives a weighted least-squares problem with
@@ -109,7 +111,7 @@ def fit_kernel_regressor(train: DataFrame, prep: PipelineModel, label: str, n_tr
 
 def fit_kernel_classifier(train: DataFrame, prep: PipelineModel, label: str, n_train: int,
                           c: float = 1.0) -> PipelineModel:
-    """Linear SVM (hinge loss, L2 penalty 1/(C n)) on random Fourier features."""
+    """Linear SVM (hinge loss, L2 penalty 1/(C n)) on kernel features."""
     svc = LinearSVC(featuresCol="kernel_features", labelCol=label, regParam=1.0 / (c * n_train),
                     standardization=False, maxIter=100, tol=1e-4)
     data = prep.transform(train).select("kernel_features", F.col(label).cast("double").alias(label)).persist()

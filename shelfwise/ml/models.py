@@ -7,7 +7,7 @@ follow the usual library defaults of these estimators: full-depth trees
 (depth 30 is Spark's cap), 100 trees or boosting rounds, depth-3 boosting
 trees with rate 0.1, an L2 logistic model with C = 1 and up to 1000
 iterations, and RBF-kernel SVMs with C = 1 (epsilon 0.1 for regression)
-approximated with random Fourier features.
+approximated with landmarks.
 """
 
 from __future__ import annotations
@@ -45,6 +45,10 @@ INPUT_COLUMNS = (
 MAX_DEPTH = 30
 SEED = 42
 TREES = 100
+# Boosting rounds.
+ROUNDS = 100
+# Thresholds a single tree can choose from for each input; forests and boosting, with many trees to grow, have 32.
+TREE_BINS = 256
 # The regression forest is grown as this many smaller forests side by side.
 FOREST_PARTS = 10
 # Tree fits merge one table of split statistics per node and partition, so small partitions cost more than they gain.
@@ -82,9 +86,9 @@ def regressor(name: str, n_train: int):
     if name == "Linear Regression":
         return LinearRegression(labelCol=TARGET, solver="normal", regParam=0.0, elasticNetParam=0.0)
     if name == "Decision Tree":
-        return DecisionTreeRegressor(labelCol=TARGET, maxDepth=MAX_DEPTH, maxBins=32, seed=SEED, cacheNodeIds=True)
+        return DecisionTreeRegressor(labelCol=TARGET, maxDepth=MAX_DEPTH, maxBins=TREE_BINS, seed=SEED, cacheNodeIds=True)
     if name == "Gradient Boosting":
-        return GBTRegressor(labelCol=TARGET, maxIter=100, maxDepth=3, stepSize=0.1, lossType="squared",
+        return GBTRegressor(labelCol=TARGET, maxIter=ROUNDS, maxDepth=3, stepSize=0.1, lossType="squared",
                             maxBins=32, seed=SEED, cacheNodeIds=True)
     raise ValueError(f"unknown regressor {name!r}")
 
@@ -94,13 +98,13 @@ def classifier(name: str, n_train: int):
         return LogisticRegression(labelCol=LABEL, maxIter=1000, regParam=1.0 / n_train, elasticNetParam=0.0,
                                   standardization=False)
     if name == "Decision Tree Classifier":
-        return DecisionTreeClassifier(labelCol=LABEL, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini", seed=SEED,
+        return DecisionTreeClassifier(labelCol=LABEL, maxDepth=MAX_DEPTH, maxBins=TREE_BINS, impurity="gini", seed=SEED,
                                       cacheNodeIds=True)
     if name == "Random Forest Classifier":
         return RandomForestClassifier(labelCol=LABEL, numTrees=TREES, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED, cacheNodeIds=True)
     if name == "Gradient Boosting Classifier":
-        return GBTClassifier(labelCol=LABEL, maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic",
+        return GBTClassifier(labelCol=LABEL, maxIter=ROUNDS, maxDepth=3, stepSize=0.1, lossType="logistic",
                              maxBins=32, seed=SEED, cacheNodeIds=True)
     raise ValueError(f"unknown classifier {name!r}")
 
@@ -132,11 +136,11 @@ def fit(name: str, train: DataFrame, encoders: list, n_train: int) -> PipelineMo
     prep = [*encoders, _assembler()]
     if name == "Support Vector Regressor":
         base = PipelineModel(stages=prep).transform(train)
-        prep_model = PipelineModel(stages=[*prep, *kernels.fourier_map(base, INPUT_COLUMNS, seed=SEED)])
+        prep_model = PipelineModel(stages=[*prep, *kernels.kernel_map(base, INPUT_COLUMNS)])
         return kernels.fit_kernel_regressor(train, prep_model, TARGET, n_train)
     if name == "Support Vector Classifier":
         base = PipelineModel(stages=prep).transform(train)
-        prep_model = PipelineModel(stages=[*prep, *kernels.fourier_map(base, INPUT_COLUMNS, seed=SEED)])
+        prep_model = PipelineModel(stages=[*prep, *kernels.kernel_map(base, INPUT_COLUMNS)])
         return kernels.fit_kernel_classifier(train, prep_model, LABEL, n_train)
     if name not in ("Linear Regression", "Logistic Regression"):
         train = train.coalesce(math.ceil(n_train / TREE_ROWS_PER_PARTITION) or 1)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfwise.ml import models
 from shelfwise.ml.bundle import ModelNotFoundError, load_role, save_bundle
 from shelfwise.ml.evaluation import r_squared
-from shelfwise.ml.features import is_test, with_label
+from shelfwise.ml.features import RAW_INPUTS, is_test, with_label
 from shelfwise.plans import training
+from shelfwise.plans.what_if import complete_scenarios, what_if_forecast
 
 GRID = 40
 
@@ -69,6 +70,58 @@ def test_forest_finds_planted_signal_and_reloads(spark, tmp_path, monkeypatch):
     assert before == after
 
 
+def test_classifiers_find_a_ring(spark, monkeypatch):
+    """Rows above the median lie outside a circle, which no linear model can tell."""
+    monkeypatch.setattr(models, "TREES", 10)
+    monkeypatch.setattr(models, "ROUNDS", 15)
+    rows = _rows(spark, lambda a, b: 10 + a * a + b * b).persist()
+    r2 = {name: _fit_score(rows, name)[1] for name in models.CLASSIFIERS}
+    assert r2.pop("Logistic Regression") < 0.2
+    assert r2.pop("Random Forest Classifier") > 0.5  # each split of its trees sees three of eleven inputs
+    assert min(r2.values()) > 0.7 and r2["Support Vector Classifier"] > 0.8, r2
+
+
+def test_logistic_model_finds_a_line_and_boosting_a_curve(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROUNDS", 40)
+    assert _fit_score(_rows(spark, lambda a, b: 10 + 2 * a - b), "Logistic Regression")[1] > 0.9
+    assert _fit_score(_rows(spark, lambda a, b: 10 + a * a + b * b), "Gradient Boosting")[1] > 0.9
+
+
+def test_a_tree_tells_single_products_apart(spark):
+    # Made-up rows: 200 products, five of which, far apart in order, sell more.
+    number = F.pmod(F.xxhash64("record_id"), F.lit(200))
+    rows = _rows(spark, lambda a, b: 10.0).withColumn("product", F.format_string("p%03d", number))
+    rows = rows.withColumn("log_amount", F.when(number % 40 == 17, 12.0).otherwise(10.0))
+    assert _fit_score(rows, "Decision Tree")[1] > 0.95
+
+
+def test_training_reports_every_model_and_saves_the_pair(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "REGRESSORS", ("Linear Regression", "Decision Tree"))
+    monkeypatch.setattr(models, "CLASSIFIERS", ("Logistic Regression",))
+    monkeypatch.setattr(training, "SAVED_REGRESSOR", "Linear Regression")
+    monkeypatch.setattr(training, "SAVED_CLASSIFIER", "Logistic Regression")
+    board = {r["model"]: (r["regression_r2"], r["classification_r2"]) for r in training.model_training(spark, small_dir, str(tmp_path)).collect()}
+    alone = {name: training.held_out_predictions(spark, small_dir, name).first()["r2"] for name in ("Linear Regression", "Logistic Regression")}
+    assert board.keys() == {"Linear Regression", "Decision Tree", "Logistic Regression"}
+    assert board["Linear Regression"] == (pytest.approx(alone["Linear Regression"]), None)
+    assert board["Logistic Regression"] == (None, pytest.approx(alone["Logistic Regression"]))
+
+    forecast = what_if_forecast(spark, small_dir, str(tmp_path)).collect()
+    inputs = {r["scenario_id"]: r for r in complete_scenarios(spark, small_dir).collect()}
+    assert len(forecast) == len(inputs)
+    model = load_role(spark, str(tmp_path), "regressor")
+    weights = dict(zip(models.INPUT_COLUMNS, model.stages[-1].coefficients.toArray()))
+    codes = {s.getInputCol(): {v: i for i, v in enumerate(s.labels)} for s in model.stages if hasattr(s, "labels")}
+    for r in forecast:
+        given = inputs[r["scenario_id"]]
+        if not given["has_base"] or any(given[c] is None for c in RAW_INPUTS):
+            assert r["prediction_log"] is None and r["predicted_sales"] is None
+            continue
+        numbers = {c: codes[c].get(given[c], len(codes[c])) if c in codes else float(given[c]) for c in RAW_INPUTS}
+        want = model.stages[-1].intercept + sum(weights[f"f_{c}"] * x for c, x in numbers.items())
+        assert r["prediction_log"] == pytest.approx(want) and r["predicted_sales"] == pytest.approx(math.expm1(want))
+
+
 def test_saved_pair_scores_as_before(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "SAVED_REGRESSOR", "Linear Regression")
     monkeypatch.setattr(training, "SAVED_CLASSIFIER", "Logistic Regression")
