@@ -47,8 +47,11 @@ SEED = 42
 TREES = 100
 # Boosting rounds.
 ROUNDS = 100
-# Thresholds a single tree can choose from for each input; forests and boosting, with many trees to grow, have 32.
+# Bins that trees sort each input into; single trees can afford more than forests and boosting, with many trees to grow.
+BINS = 32
 TREE_BINS = 256
+# Fewest training rows in a leaf of the regression forest.  Sales are noisy: single-row leaves take longer to grow and score no better.
+LEAF_ROWS = 5
 # The regression forest is grown as this many smaller forests side by side.
 FOREST_PARTS = 10
 # Tree fits merge one table of split statistics per node and partition, so small partitions cost more than they gain.
@@ -78,8 +81,30 @@ def encoder_stages(rows: DataFrame) -> list:
     return [*indexers, numeric]
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(INPUT_COLUMNS), outputCol="features")
+def _assembler(columns=INPUT_COLUMNS) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
+
+
+def digit_stages(encoders: list) -> list:
+    """Inputs for trees: each long list of codes as digits to the base ``BINS``, the others as they are.
+
+    A tree splits an input at ``BINS`` - 1 places at most, so among thousands of
+    codes it can only tell large ranges apart.  A digit has ``BINS`` values,
+    and a few splits on the digits reach any single code.
+    """
+    digits, columns = [], list(INPUT_COLUMNS)
+    for indexer in encoders:
+        if not isinstance(indexer, StringIndexerModel):
+            continue
+        code, last = f"f_{indexer.getInputCol()}", len(indexer.labels)  # the last code is for unseen values
+        names = []
+        while BINS ** len(names) <= last:
+            names.append(f"{code}_{len(names)}")
+            digits.append(f"CAST(FLOOR({code} / {BINS ** (len(names) - 1)}) % {BINS} AS DOUBLE) AS {names[-1]}")
+        if len(names) > 1:
+            at = columns.index(code)
+            columns[at : at + 1] = reversed(names)
+    return [SQLTransformer(statement=f"SELECT *, {', '.join(digits)} FROM __THIS__"), _assembler(columns)]
 
 
 def regressor(name: str, n_train: int):
@@ -89,7 +114,7 @@ def regressor(name: str, n_train: int):
         return DecisionTreeRegressor(labelCol=TARGET, maxDepth=MAX_DEPTH, maxBins=TREE_BINS, seed=SEED, cacheNodeIds=True)
     if name == "Gradient Boosting":
         return GBTRegressor(labelCol=TARGET, maxIter=ROUNDS, maxDepth=3, stepSize=0.1, lossType="squared",
-                            maxBins=32, seed=SEED, cacheNodeIds=True)
+                            maxBins=BINS, seed=SEED, cacheNodeIds=True)
     raise ValueError(f"unknown regressor {name!r}")
 
 
@@ -101,11 +126,11 @@ def classifier(name: str, n_train: int):
         return DecisionTreeClassifier(labelCol=LABEL, maxDepth=MAX_DEPTH, maxBins=TREE_BINS, impurity="gini", seed=SEED,
                                       cacheNodeIds=True)
     if name == "Random Forest Classifier":
-        return RandomForestClassifier(labelCol=LABEL, numTrees=TREES, maxDepth=MAX_DEPTH, maxBins=32, impurity="gini",
+        return RandomForestClassifier(labelCol=LABEL, numTrees=TREES, maxDepth=MAX_DEPTH, maxBins=BINS, impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED, cacheNodeIds=True)
     if name == "Gradient Boosting Classifier":
         return GBTClassifier(labelCol=LABEL, maxIter=ROUNDS, maxDepth=3, stepSize=0.1, lossType="logistic",
-                             maxBins=32, seed=SEED, cacheNodeIds=True)
+                             maxBins=BINS, seed=SEED, cacheNodeIds=True)
     raise ValueError(f"unknown classifier {name!r}")
 
 
@@ -119,8 +144,8 @@ def fit_forest_regressor(train: DataFrame, prep: list) -> PipelineModel:
 
     def grow(part: int):
         return RandomForestRegressor(
-            labelCol=TARGET, predictionCol=f"forest_{part}", numTrees=TREES // FOREST_PARTS, maxDepth=MAX_DEPTH, maxBins=32,
-            featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=SEED + part, cacheNodeIds=True,
+            labelCol=TARGET, predictionCol=f"forest_{part}", numTrees=TREES // FOREST_PARTS, maxDepth=MAX_DEPTH, maxBins=BINS,
+            minInstancesPerNode=LEAF_ROWS, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=SEED + part, cacheNodeIds=True,
         ).fit(points)
 
     with ThreadPoolExecutor(max_workers=FOREST_PARTS) as pool:
@@ -143,6 +168,7 @@ def fit(name: str, train: DataFrame, encoders: list, n_train: int) -> PipelineMo
         prep_model = PipelineModel(stages=[*prep, *kernels.kernel_map(base, INPUT_COLUMNS)])
         return kernels.fit_kernel_classifier(train, prep_model, LABEL, n_train)
     if name not in ("Linear Regression", "Logistic Regression"):
+        prep = [*encoders, *digit_stages(encoders)]
         train = train.coalesce(math.ceil(n_train / TREE_ROWS_PER_PARTITION) or 1)
     if name == "Random Forest":
         return fit_forest_regressor(train, prep)

@@ -87,12 +87,27 @@ def test_logistic_model_finds_a_line_and_boosting_a_curve(spark, monkeypatch):
     assert _fit_score(_rows(spark, lambda a, b: 10 + a * a + b * b), "Gradient Boosting")[1] > 0.9
 
 
-def test_a_tree_tells_single_products_apart(spark):
-    # Made-up rows: 200 products, five of which, far apart in order, sell more.
-    number = F.pmod(F.xxhash64("record_id"), F.lit(200))
+@pytest.mark.parametrize("name,rounds", [("Decision Tree", 2), ("Random Forest", 5)])
+def test_trees_tell_single_products_apart(spark, monkeypatch, name, rounds):
+    # Made-up rows: 300 products, three of which, far apart in order, sell more.  A product has five rows
+    # in each round; the forest, with leaves of five rows or more, needs some more of them than a single tree.
+    monkeypatch.setattr(models, "TREES", 6)
+    monkeypatch.setattr(models, "FOREST_PARTS", 2)
+    number = F.pmod("record_id", F.lit(300))
     rows = _rows(spark, lambda a, b: 10.0).withColumn("product", F.format_string("p%03d", number))
-    rows = rows.withColumn("log_amount", F.when(number % 40 == 17, 12.0).otherwise(10.0))
-    assert _fit_score(rows, "Decision Tree")[1] > 0.95
+    again = F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))
+    rows = rows.withColumn("again", again).withColumn("record_id", F.col("record_id") + 3000 * F.col("again")).withColumn("is_test", is_test())
+    rows = rows.withColumn("log_amount", F.when(number % 100 == 17, 12.0).otherwise(10.0))
+    assert _fit_score(rows, name)[1] > 0.9
+
+
+def test_digits_of_codes(spark):
+    rows = _rows(spark, lambda a, b: 10.0).withColumn("product", F.format_string("p%04d", "record_id"))
+    encoders = models.encoder_stages(rows)
+    coded = PipelineModel(stages=[*encoders, *models.digit_stages(encoders)]).transform(rows)
+    assert coded.where("f_product != f_product_0 + 32 * f_product_1 + 1024 * f_product_2").count() == 0
+    # Ten inputs of at most 32 codes or plain numbers, and three digits of the product.
+    assert len(coded.first()["features"]) == 13
 
 
 def test_training_reports_every_model_and_saves_the_pair(spark, small_dir, tmp_path, monkeypatch):
