@@ -52,6 +52,15 @@ def _close(a, b, rel=1e-7, abs_=1e-6):
     return a == b
 
 
+def same_rows(a, b):
+    """Two Spark tables hold the same rows (floats within tolerance)."""
+    assert a.columns == b.columns
+    left, right = (sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key) for df in (a, b))
+    assert len(left) == len(right)
+    for x, y in zip(left, right):
+        assert all(_close(v, w) for v, w in zip(x, y)), f"{x} vs {y}"
+
+
 def assert_same_rows(spark_df, folder: str, sql: str, key: list[str] | None = None):
     """Same column names, same row count and equal values (floats within tolerance)."""
     got_cols = spark_df.columns

@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans.sales import sales_trend_by_grain
-from shelfwise.sources.tables import read_table
-from shelfwise.streaming import totals
+from shelfwise.plans.views import dashboard_scorecard
+from shelfwise.sources.tables import read_table, read_views
+from shelfwise.streaming import compaction, totals
+from tests.compare import same_rows
 
 
 def _land(df, folder, parts):
@@ -35,3 +38,29 @@ def test_weekly_totals_resume_and_match_batch(spark, small_dir, tmp_path):
         | (F.col("n_rows") != F.col("b_rows")))
     assert total_slots > 5 and diff.count() == 0
     assert len(os.listdir(f"{out}/weekly")) >= 2
+
+
+def test_merged_batches_count_once(spark, small_dir, tmp_path, monkeypatch):
+    """The live cards equal the batch job's, though a run stops while it merges and batches are read from snapshots."""
+    monkeypatch.setattr(compaction, "COMPACT_EVERY", 3)
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    batches = _land(read_table(spark, small_dir, "weekly_sales"), landing, None)
+    views = read_views(spark, small_dir)
+    run = lambda: totals.start_view_scorecard(spark, f"{landing}/*", views, out, ckpt, files_per_batch=1).awaitTermination()
+
+    def stop(parts):
+        # Half of a snapshot with wrong sums, as a lost run leaves it: not marked as complete.
+        parts.write.parquet(f"{out}/daily_merged/6-lost")
+        os.remove(f"{out}/daily_merged/6-lost/_SUCCESS")
+        raise RuntimeError("stopped while merging")
+
+    merge = totals.merge_daily_partials
+    monkeypatch.setattr(totals, "merge_daily_partials", lambda parts: stop(parts) if os.path.exists(f"{out}/daily/batch=5") else merge(parts))
+    with pytest.raises(Exception, match="stopped while merging"):
+        run()
+    monkeypatch.setattr(totals, "merge_daily_partials", merge)
+    run()
+    assert batches > 9 and len(os.listdir(f"{out}/daily")) == batches
+    read = {os.path.basename(os.path.dirname(f)) for f in totals.read_partials(spark, out, "daily", totals.DAILY).inputFiles()}
+    assert len(read) <= 4 and "6-lost" not in read  # a snapshot and at most three batches
+    same_rows(totals.view_scorecard(spark, views, out), dashboard_scorecard(spark, small_dir))
