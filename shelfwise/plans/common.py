@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.selection import select_for_views
@@ -35,11 +35,16 @@ def selection(
     return views, select_for_views(facts, views, dates=dates, dims=dims, drill=drill, keep_view_cols=keep_view_cols)
 
 
-def row_counts(views: DataFrame, selected: DataFrame) -> DataFrame:
-    """``view_id, n_rows, n_records, total`` for every view; views selecting nothing get 0."""
-    per = selected.groupBy("view_id").agg(
+def row_counts(spark: SparkSession, folder: str, *, dates: bool = True, dims: bool = True, drill: bool = False) -> DataFrame:
+    """``view_id, n_rows, n_records, total`` for every view with these filters; views selecting nothing get 0."""
+    views = read_views(spark, folder)
+    facts = sales(spark, folder, ("record_id", "amount"))
+    # Found once for the table: only records that occur again in it need to be told apart in each view.
+    again = F.count("*").over(Window.partitionBy("record_id")) > 1
+    facts = facts.withColumn("again", F.when(again, F.col("record_id")))
+    per = select_for_views(facts, views, dates=dates, dims=dims, drill=drill).groupBy("view_id").agg(
         F.count("*").alias("n_rows"),
-        F.countDistinct("record_id").alias("n_records"),
+        (F.count(F.when(F.col("again").isNull(), F.col("record_id"))) + F.countDistinct("again")).alias("n_records"),
         F.sum("amount").alias("total"),
     )
     out = views.select("view_id").join(per, "view_id", "left")

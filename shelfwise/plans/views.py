@@ -44,20 +44,17 @@ from shelfwise.sources.tables import read_views
 
 def date_range_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Rows kept by each view's inclusive date range alone."""
-    views, sel = selection(spark, folder, dims=False)
-    return row_counts(views, sel)
+    return row_counts(spark, folder, dims=False)
 
 
 def dimension_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Rows kept by each view's store, category, product, store type and holiday lists, ignoring dates."""
-    views, sel = selection(spark, folder, dates=False)
-    return row_counts(views, sel)
+    return row_counts(spark, folder, dates=False)
 
 
 def drill_down_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Rows left after each view's global filters and then its drill-down lists."""
-    views, sel = selection(spark, folder, drill=True)
-    return row_counts(views, sel)
+    return row_counts(spark, folder, drill=True)
 
 
 def selection_order_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from shelfwise.operators.selection import select_for_views
+from shelfwise.plans.common import row_counts
 
 D = dt.date
 FACTS = "record_id long, sale_day date, store long, category string, product string, store_type string, is_holiday boolean, amount double"
@@ -81,3 +82,21 @@ def test_ranges_of_any_length_select_their_rows(spark):
         start = D(2022 - months // 12, 12 - months % 12 or 12, 1)
         assert _ids(spark, _view(start_date=start, end_date=D(2022, 12, 31))) == [1, 2, 3], months
     assert _ids(spark, _view(start_date=D(2060, 1, 1), end_date=D(2022, 12, 31))) == []
+
+
+def _count_pairs(spark, folder, **filters):
+    """Counts of one view over made-up rows, record 4 landed twice; and what the plan exchanges."""
+    _facts(spark).drop("sale_day").selectExpr(
+        "*", "CASE WHEN record_id < 4 THEN concat('2022-01-', 7 * record_id) END AS sale_date"
+    ).write.parquet(f"{folder}/weekly_sales.parquet")
+    view = _view(stores=[1, 2], drill_stores=[1], start_date=D(2022, 1, 7), end_date=D(2022, 1, 14))
+    spark.createDataFrame([view, _view(view_id=2)], VIEWS).write.parquet(f"{folder}/dashboard_views.parquet")
+    counts = row_counts(spark, folder, **filters)
+    exchanged = [line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    # Pairs of a view and a record would be as many as all selected rows.
+    assert exchanged and not any("view_id" in line and "record_id" in line for line in exchanged)
+    return sorted(map(tuple, counts.collect()))
+
+
+def test_date_counts_tell_only_repeated_records_apart(spark, tmp_path):
+    assert _count_pairs(spark, str(tmp_path), dims=False) == [(1, 2, 2, 30.0), (2, 5, 4, 140.0)]
