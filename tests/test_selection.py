@@ -100,3 +100,7 @@ def _count_pairs(spark, folder, **filters):
 
 def test_date_counts_tell_only_repeated_records_apart(spark, tmp_path):
     assert _count_pairs(spark, str(tmp_path), dims=False) == [(1, 2, 2, 30.0), (2, 5, 4, 140.0)]
+
+
+def test_dimension_counts_tell_only_repeated_records_apart(spark, tmp_path):
+    assert _count_pairs(spark, str(tmp_path), dates=False) == [(1, 4, 3, 110.0), (2, 5, 4, 140.0)]
