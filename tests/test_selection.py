@@ -104,3 +104,7 @@ def test_date_counts_tell_only_repeated_records_apart(spark, tmp_path):
 
 def test_dimension_counts_tell_only_repeated_records_apart(spark, tmp_path):
     assert _count_pairs(spark, str(tmp_path), dates=False) == [(1, 4, 3, 110.0), (2, 5, 4, 140.0)]
+
+
+def test_drill_down_counts_tell_only_repeated_records_apart(spark, tmp_path):
+    assert _count_pairs(spark, str(tmp_path), drill=True) == [(1, 1, 1, 10.0), (2, 5, 4, 140.0)]
