@@ -1,4 +1,5 @@
 from shelfwise.ml.features import encode, sorted_codes
+from shelfwise.plans import what_if
 
 
 def test_text_codes_join_without_exchanging_rows(spark):
@@ -11,3 +12,22 @@ def test_text_codes_join_without_exchanging_rows(spark):
         assert sorted((r["record_id"], r["product_code"]) for r in coded.collect()) == [(1, 1), (2, 0), (3, None), (4, 1)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_defaults_of_views_are_added_up_without_sorting(spark, small_dir, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    plans = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df, *a))
+    bases = what_if.scenario_bases(spark, small_dir)
+    plans.append(bases._jdf.queryExecution().executedPlan().toString())
+    added_up = [line for plan in plans for line in plan.splitlines() if "Aggregate(key=[view_id" in line and "avg(" in line]
+    assert added_up and not any("SortAggregate" in line for line in added_up)
+    whole = bases.where("view_id IS NULL").first().asDict()
+    open_view = what_if.read_views(spark, small_dir).where(
+        "(start_date IS NULL OR end_date IS NULL) AND " + " AND ".join(f"coalesce(size({c}), 0) <= 0" for c in ("stores", "categories", "products", "store_types", "holiday"))
+    ).first()
+    if open_view:
+        found = bases.where(f"view_id = {open_view['view_id']}").first().asDict()
+        assert all(found[c] == whole[c] for c in ("category__first", "product__first", "store_type__first", "sale_date__first", "base_rows"))
