@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.sources.csv_lines import OUTPUT_COLUMNS, QUARANTINE_COLUMNS, parse_csv_lines
+from shelfwise.sources.csv_lines import OUTPUT_COLUMNS, QUARANTINE_COLUMNS, checked_lines, divide
 from shelfwise.streaming.runner import batch_folder, file_stream, read_batches, start
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
@@ -29,9 +29,11 @@ def start_csv_ingest(
     """Start ingesting landed line files into ``<out_dir>/rows`` and ``<out_dir>/quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, quarantine = parse_csv_lines(batch)
+        checked = checked_lines(batch).persist()
+        rows, quarantine = divide(checked)
         rows.write.mode("overwrite").parquet(batch_folder(out_dir, "rows", batch_id))
         quarantine.write.mode("overwrite").parquet(batch_folder(out_dir, "quarantine", batch_id))
+        checked.unpersist()
 
     stream = file_stream(spark, landing_dir, LINES_SCHEMA, files_per_batch)
     return start(stream, handle, checkpoint, available_now)
