@@ -8,8 +8,8 @@ what-if range and the export's row and sales totals.
 name of its own, for checks and comparisons.
 
 The views are applied to the fact rows once.  That selection - every view
-with its rows, carrying each view's grain, stacking choice and drill-down
-lists - is checkpointed in the shared checkpoint folder; every section,
+with its rows, carrying the view's grain, its stacking choice and whether the
+drill-down keeps the row - is written to the shared checkpoint folder; every section,
 the drill-down ones included, is derived from it instead of joining the
 facts again.
 """
@@ -25,10 +25,11 @@ from shelfwise.operators import distributions as dist
 from shelfwise.operators.selection import DRILL_LISTS, list_allows, select_for_views
 from shelfwise.plans import views as jobs
 from shelfwise.plans.common import sales
-from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.session import ensure_checkpoint_dir, run_dir
 from shelfwise.sources.tables import read_views
 
-_CARRIED = ("grain", "stack_by", "drill_stores", "drill_categories", "drill_products")
+_DRILLS = tuple(name for name, _ in DRILL_LISTS)
+_CARRIED = ("grain", "stack_by", *_DRILLS)
 
 
 def _item(section: str, df: DataFrame) -> DataFrame:
@@ -41,11 +42,15 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     ensure_checkpoint_dir(spark)
     views = read_views(spark, folder)
     facts = sales(spark, folder, ["record_id", *jobs.CORRELATION_COLUMNS])
-    sel = select_for_views(facts, views, keep_view_cols=_CARRIED).checkpoint(eager=True)
     drill_ok = F.lit(True)
     for list_col, row_col in DRILL_LISTS:
         drill_ok = drill_ok & list_allows(F.col(list_col), F.col(row_col))
-    drilled = sel.where(drill_ok)
+    sel = select_for_views(facts, views, keep_view_cols=_CARRIED).withColumn("drilled", drill_ok).drop(*_DRILLS)
+    # Written by column, as most sections read only a few.
+    path = run_dir(spark, "dashboard_selection")
+    sel.write.parquet(path)
+    sel = spark.read.schema(sel.schema).parquet(path)
+    drilled = sel.where("drilled")
     by_store = jobs.member_totals_from(sel, "store")
     return {
         "cards": jobs.scorecard_from(views, sel, facts),

@@ -85,3 +85,10 @@ def test_every_cell_is_that_of_its_job(spark, odd_dir):
     assert {s for _, s, _ in got} == {s for _, s, _ in want} and len({s for _, s, _ in got}) == 12
     for key, value in got.items():
         assert value is None and want[key] is None or _close(float(value), float(want[key])), key
+
+
+def test_selected_rows_carry_no_lists(spark, small_dir):
+    from shelfwise.plans.dashboard import _tables
+
+    selected = _tables(spark, small_dir)["selected"]
+    assert "drilled" in selected.columns and not any(kind.startswith("array") for _, kind in selected.dtypes)
