@@ -1,3 +1,5 @@
+import re
+
 from shelfwise.ml.features import encode, sorted_codes
 from shelfwise.plans import what_if
 
@@ -15,14 +17,12 @@ def test_text_codes_join_without_exchanging_rows(spark):
 
 
 def test_defaults_of_views_are_added_up_without_sorting(spark, small_dir, monkeypatch):
-    from pyspark.sql import DataFrame
-
-    plans = []
-    checkpoint = DataFrame.checkpoint
-    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df, *a))
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df, *a))
     bases = what_if.scenario_bases(spark, small_dir)
     plans.append(bases._jdf.queryExecution().executedPlan().toString())
-    added_up = [line for plan in plans for line in plan.splitlines() if "Aggregate(key=[view_id" in line and "avg(" in line]
+    added_up = [line for plan in plans for line in plan.splitlines() if re.search(r"Aggregate\(keys?=\[\w*view_id.*avg\(", line)]
     assert added_up and not any("SortAggregate" in line for line in added_up)
     whole = bases.where("view_id IS NULL").first().asDict()
     open_view = what_if.read_views(spark, small_dir).where(
