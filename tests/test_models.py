@@ -137,6 +137,14 @@ def test_training_reports_every_model_and_saves_the_pair(spark, small_dir, tmp_p
         assert r["prediction_log"] == pytest.approx(want) and r["predicted_sales"] == pytest.approx(math.expm1(want))
 
 
+def test_partitions_of_model_rows_stay_small(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", 100)
+    rows = training.prepared_rows(spark, small_dir, str(tmp_path))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 1000 and max(sizes) < 150
+    rows.unpersist()
+
+
 def test_saved_pair_scores_as_before(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "SAVED_REGRESSOR", "Linear Regression")
     monkeypatch.setattr(training, "SAVED_CLASSIFIER", "Logistic Regression")
