@@ -47,3 +47,16 @@ def test_forest_over_large_nodes_is_close_and_repeatable(spark, tmp_path, monkey
     )
     assert (first == second).all()
     assert np.abs(first - np.arange(1500) // 100).mean() < 0.05
+
+
+def test_rows_are_scored_alike_in_chunks_of_any_size(spark, tmp_path, monkeypatch):
+    rows = _rows(spark, 900, (F.col("id") * 7 % 31).cast("double"))
+    rows = rows.unionAll(rows.where("id < 40"))
+    model = _fit(rows, str(tmp_path / "forest"), True, range(5))
+    found = []
+    for size in (50, 10**6):
+        monkeypatch.setattr(trees, "SCORED_IN_CHUNK", size)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", min(size, 10_000))
+        found.append([tuple(r) for r in model.transform(rows).orderBy("id").select("id", "prediction").collect()])
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found[0] == found[1] and len(found[0]) == 940
