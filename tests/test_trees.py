@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from shelfwise.ml import trees
+from shelfwise.ml import growing, trees
 
 
 def _fit(rows, table, bootstrap=False, numbers=(0,), classes=False):
@@ -60,3 +60,25 @@ def test_rows_are_scored_alike_in_chunks_of_any_size(spark, tmp_path, monkeypatc
         found.append([tuple(r) for r in model.transform(rows).orderBy("id").select("id", "prediction").collect()])
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found[0] == found[1] and len(found[0]) == 940
+
+
+def test_forests_grow_larger_nodes_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_IN_TASK", 100)
+    points = trees.tree_points(_rows(spark, 1000, (F.col("id") * 7 % 31).cast("double")), "label")
+    trees.grow_trees(points, range(3), str(tmp_path / "forest"), bootstrap=True, tried=1, leaf_rows=1, bins=16, seed=1, rows_in_task=2000)
+    assert spark.read.parquet(str(tmp_path / "forest")).where("part >= 0").count() == 3
+
+
+@pytest.mark.parametrize("tried", [1, 3])
+def test_counted_and_sorted_codes_give_the_same_nodes(monkeypatch, tried):
+    luck = np.random.default_rng(5)
+    x = np.column_stack([luck.integers(0, 4, 800), luck.integers(0, 300, 800), luck.random(800)]).astype(np.float32)
+    y, drawn = luck.integers(0, 50, 800).astype(float), luck.integers(1, 4, 800).astype(float)
+    found = []
+    for codes in (0, 10**6):
+        monkeypatch.setattr(growing, "CODES_PER_ROW", codes)
+        feature, threshold, child, value = growing.grow(x, y, drawn, tried, 1, np.random.default_rng(2))
+        assert (value[growing.descend(feature, threshold, child, x)] == y).all()
+        found.append((feature, threshold))
+    # Sums may differ in their last digits and so decide between equal cuts; the first splits have none.
+    assert (found[0][0][:7] == found[1][0][:7]).all() and (found[0][1][:7] == found[1][1][:7]).all()
